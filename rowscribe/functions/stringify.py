@@ -42,46 +42,31 @@ def is_nested(dtype: T.DataType) -> bool:
 def general_float(x: Column, precision: int = FLOAT_PRECISION, exp_char: str = "E") -> Column:
     """Print a double with ``precision`` significant digits, zeros trimmed.
 
-    Java's ``%.Ne`` gives the rounded digits and the decimal exponent; the
-    digits are then laid out in positional or exponent form.
+    Fast path: when Java's shortest representation is positional and has at
+    most ``precision`` significant digits, the rounded form equals it, so
+    only a trailing ``.0`` is removed.  Otherwise Java's ``%.<precision>g``
+    rounds to the digits and picks positional or exponent form by the same
+    thresholds; a chain of rewrites (each reading the previous result once,
+    so the expression stays linear) trims trailing zeros, keeps one digit
+    after the point of a mantissa, and prints the exponent signed and
+    unpadded.
     """
     x = x.cast("double")
-    sci = F.format_string(f"%.{precision - 1}e", x)  # e.g. -1.2345000000000e+05
-    negative = sci.startswith("-")
-    mantissa = F.substring_index(sci, "e", 1)
-    exponent = F.substring_index(sci, "e", -1).cast("int")
-    digits = F.rtrim(F.translate(mantissa, "-.", ""), F.lit("0"))
-    n = F.length(digits)
-    first = F.substring(digits, 1, 1)
-    rest = digits.substr(F.lit(2), n)
-    exp_form = F.concat(
-        first,
-        F.lit("."),
-        F.when(rest == "", F.lit("0")).otherwise(rest),
-        F.lit(exp_char),
-        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.abs(exponent).cast("string"),
-    )
-    int_len = exponent + 1
-    positive_exp = F.when(
-        n <= int_len, F.concat(digits, F.repeat(F.lit("0"), int_len - n))
-    ).otherwise(
-        F.concat(digits.substr(F.lit(1), int_len), F.lit("."), digits.substr(int_len + 1, n))
-    )
-    negative_exp = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    magnitude = (
-        F.when(digits == "", F.lit("0"))
-        .when((exponent < -4) | (exponent >= precision), exp_form)
-        .when(exponent >= 0, positive_exp)
-        .otherwise(negative_exp)
-    )
-    text = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), magnitude)
+    g = F.format_string(f"%.{precision}g", x)
+    trimmed = F.regexp_replace(g, r"^(-?[0-9]+)\.([0-9]*?)0*$", "$1.$2")
+    trimmed = F.regexp_replace(trimmed, r"\.$", "")
+    exp = F.regexp_replace(trimmed, r"^(-?[0-9])\.?([0-9]*?)0*e([+-])0*([0-9]+)$", "$1.$2" + exp_char + "$3$4")
+    rounded = F.regexp_replace(exp, r"\." + exp_char, "." + "0" + exp_char)
+    shortest = x.cast("string")
+    digits = F.length(F.ltrim(F.translate(shortest, "-.", ""), F.lit("0")))
+    plain = ~shortest.contains("E") & (digits <= precision)
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("NAN"))
         .when(x == float("inf"), F.lit("INF"))
         .when(x == float("-inf"), F.lit("-INF"))
-        .otherwise(text)
+        .when(plain, F.regexp_replace(shortest, r"\.0$", ""))
+        .otherwise(rounded)
     )
 
 

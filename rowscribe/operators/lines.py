@@ -54,14 +54,13 @@ def _fast(cell: Cell, d: Dialect) -> Column | None:
     chars = charset_of_text(cell.dtype)
     specials = _specials(d)
     if chars is not None and not any(s in chars for s in specials):
-        text = cell_text(cell.column, cell.dtype, cell.name, d.data_encoding)
-        return F.when(text.isNull(), token_text(d)).otherwise(text)
+        return F.coalesce(cell_text(cell.column, cell.dtype, cell.name, d.data_encoding), token_text(d))
     if isinstance(cell.dtype, (T.TimestampType, T.TimestampNTZType)) and (
         not d.quoting or (" " in specials and not any(ch in d.enclosure for ch in "0123456789-: "))
     ):
         text = cell_text(cell.column, cell.dtype, cell.name, d.data_encoding)
         done = F.concat(F.lit(d.enclosure), text, F.lit(d.enclosure)) if d.quoting else text
-        return F.when(text.isNull(), token_text(d)).otherwise(done)
+        return F.coalesce(done, token_text(d))
     return None
 
 
@@ -78,20 +77,21 @@ def render(df: DataFrame, cells: Sequence[Cell], dialect: Dialect, keep: Mapping
     if not cells:
         return df.where(F.lit(False)).select(*kept, F.lit("").alias(BODY))
     specials = _specials(d)
-    stage1, stage2 = [], []
+    raw, normalised, quoted = [], [], []
     for i, cell in enumerate(cells):
         name = f"_c{i}"
         fast = _fast(cell, d)
         if fast is not None:
-            stage1.append(fast.alias(name))
-            stage2.append(F.col(name))
+            raw.append(fast.alias(name))
+            normalised.append(F.col(name))
+            quoted.append(F.col(name))
             continue
         text = cell.column if cell.formatted else cell_text(cell.column, cell.dtype, cell.name, d.data_encoding)
-        text = normalise_newlines(F.coalesce(text, F.lit(d.null)), d.newline)
-        stage1.append(text.alias(name))
-        stage2.append(quote(F.col(name), d.delimiter, d.enclosure, d.escape, specials).alias(name))
+        raw.append(F.coalesce(text, F.lit(d.null)).alias(name))
+        normalised.append(normalise_newlines(F.col(name), d.newline).alias(name))
+        quoted.append(quote(F.col(name), d.delimiter, d.enclosure, d.escape, specials).alias(name))
     keep_cols = [F.col(k) for k in keep]
-    staged = df.select(*kept, *stage1).select(*keep_cols, *stage2)
+    staged = df.select(*kept, *raw).select(*keep_cols, *normalised).select(*keep_cols, *quoted)
     body = apply_eol(join_cells([F.col(f"_c{i}") for i in range(len(cells))], d.delimiter), d.eol)
     return staged.select(*keep_cols, body.alias(BODY))
 

@@ -146,3 +146,24 @@ def exact_names(columns: list[str]) -> dict[str, str] | None:
     if len(set(lowered)) == len(columns):
         return None
     return {c: (f"_col{i}" if lowered.count(c.lower()) > 1 else c) for i, c in enumerate(columns)}
+
+
+def _continuation(dtype: T.DataType) -> str:
+    """Regex for what may follow a value of ``dtype`` in a valid path."""
+    if isinstance(dtype, T.StructType):
+        children = "|".join(re.escape(f.name) + _continuation(f.dataType) for f in dtype.fields)
+        return rf"(\.({children}))?" if children else ""
+    if isinstance(dtype, T.MapType):
+        return r"(\.[^.]*" + _continuation(dtype.valueType) + ")?"
+    if isinstance(dtype, T.ArrayType):
+        return r"(\.[0-9]+" + _continuation(dtype.elementType) + ")?"
+    if isinstance(dtype, (T.StringType, T.CharType, T.VarcharType, T.VariantType)):
+        return r"(\..*)?"
+    return ""
+
+
+def valid_path_regex(schema: T.StructType) -> str:
+    """A Java regex matching exactly the paths :func:`failing_paths` accepts,
+    so a table of column specs can be checked by a Spark job."""
+    tops = "|".join(re.escape(f.name) + _continuation(f.dataType) for f in schema.fields)
+    return rf"^({tops})$"

@@ -208,6 +208,22 @@ def _edge_lines(
     return render(df, cells, dialect, keep)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer splits.
+
+    Rendering costs far more than scanning, so an input read as a handful
+    of splits (a small file, one row group) would render in a handful of
+    tasks.  Large inputs already have more splits than cores and are left
+    alone, so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def select_datasets(data: DataFrame | Mapping[str, Any], select: str | Sequence[str] | bool | None) -> list[tuple[str, DataFrame]]:
     """Pick datasets from a catalog by name, by list (repeats allowed) or all.
 
@@ -251,6 +267,7 @@ def export(
     keep: Sequence[str] = (),
     cells: str | None = None,
     strict: bool = False,
+    parallel: bool = True,
 ) -> Document:
     """Plan the export of one or more datasets as one delimited document.
 
@@ -270,6 +287,8 @@ def export(
     cells     name of an array column holding positional cells (rows of any
               width; rows with no cells are skipped)
     strict    fail on paths that name no column or struct field
+    parallel  spread under-partitioned inputs over all cores before
+              rendering (see :func:`spread`)
 
     Options, names, charsets and paths are all checked here, before any job
     runs, so a bad export writes nothing.
@@ -288,6 +307,8 @@ def export(
             df = with_rank(df, list(order_by), name="_rank")
             pos = F.col("_rank")
         else:
+            if parallel:
+                df = spread(df)
             p = position.get(name) if isinstance(position, Mapping) else position
             pos = _position_expr(df, p)
         for k in keep:

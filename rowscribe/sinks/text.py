@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowscribe.errors import DialectError, UnmappableError
@@ -207,3 +207,22 @@ def read_document(spark: SparkSession, path: str) -> bytes:
     files = spark.read.format("binaryFile").load(path).select("path", "content").collect()
     files.sort(key=lambda r: r["path"].rsplit("/", 1)[-1])
     return b"".join(bytes(r["content"]) for r in files)
+
+
+def document_size(spark: SparkSession, path: str) -> int:
+    """Total bytes of a written document (file metadata only)."""
+    return sum(size for _, size in part_files(spark, path))
+
+
+def same_document(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether two document folders hold the same bytes, file by file in name
+    order, compared by content hash in a Spark job."""
+    def hashed(path: str) -> DataFrame:
+        files = spark.read.format("binaryFile").load(path).select(
+            F.regexp_extract("path", r"([^/]*)$", 1).alias("name"), F.sha2("content", 256).alias("digest")
+        )
+        return files.select(F.row_number().over(Window.orderBy("name")).alias("n"), "digest")
+
+    left, right = hashed(a).alias("l"), hashed(b).alias("r")
+    joined = left.join(right, "n", "full_outer")
+    return joined.where(~F.col("l.digest").eqNullSafe(F.col("r.digest"))).isEmpty()

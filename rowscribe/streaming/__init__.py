@@ -1 +1,5 @@
-"""streaming"""
+"""Structured Streaming exports: delimited records appended as batches complete."""
+
+from rowscribe.streaming.export import read_record_index, start_export
+
+__all__ = ["read_record_index", "start_export"]
