@@ -43,20 +43,26 @@ def general_float(x: Column, precision: int = FLOAT_PRECISION, exp_char: str = "
     """Print a double with ``precision`` significant digits, zeros trimmed.
 
     Fast path: when Java's shortest representation is positional and has at
-    most ``precision`` significant digits, the rounded form equals it, so
-    only a trailing ``.0`` is removed.  Otherwise Java's ``%.<precision>g``
-    rounds to the digits and picks positional or exponent form by the same
-    thresholds; a chain of rewrites (each reading the previous result once,
-    so the expression stays linear) trims trailing zeros, keeps one digit
-    after the point of a mantissa, and prints the exponent signed and
-    unpadded.
+    most ``precision`` significant digits, the correctly rounded form equals
+    it, so only a trailing ``.0`` is removed.  Otherwise ``format_number``
+    (Java's DecimalFormat, which rounds the exact binary value, ties to
+    even) gives the rounded digits and the decimal exponent; the number is
+    then laid out positionally (exponent from -4 to ``precision`` - 1) or in
+    exponent form with at least one digit after the point and a signed,
+    unpadded exponent.
     """
     x = x.cast("double")
-    g = F.format_string(f"%.{precision}g", x)
-    trimmed = F.regexp_replace(g, r"^(-?[0-9]+)\.([0-9]*?)0*$", "$1.$2")
-    trimmed = F.regexp_replace(trimmed, r"\.$", "")
-    exp = F.regexp_replace(trimmed, r"^(-?[0-9])\.?([0-9]*?)0*e([+-])0*([0-9]+)$", "$1.$2" + exp_char + "$3$4")
-    rounded = F.regexp_replace(exp, r"\." + exp_char, "." + "0" + exp_char)
+    sci = F.call_function("format_number", x, F.lit("0." + "0" * (precision - 1) + "E0"))
+    exponent = F.substring_index(sci, "E", -1).cast("int")
+    mantissa = F.regexp_replace(sci, r"^(-?[0-9])\.?([0-9]*?)0*E", "$1.$2E")
+    mantissa = F.regexp_replace(mantissa, r"\.E", ".0E")
+    exp_form = F.regexp_replace(mantissa, r"E([0-9])", "E+$1")
+    if exp_char != "E":
+        exp_form = F.translate(exp_form, "E", exp_char)
+    decimals = F.greatest(F.lit(0), F.lit(precision - 1) - exponent)
+    pattern = F.when(decimals == 0, F.lit("0")).otherwise(F.concat(F.lit("0."), F.repeat(F.lit("#"), decimals)))
+    positional = F.call_function("format_number", x, pattern)
+    rounded = F.when((exponent < -4) | (exponent >= precision), exp_form).otherwise(positional)
     shortest = x.cast("string")
     digits = F.length(F.ltrim(F.translate(shortest, "-.", ""), F.lit("0")))
     plain = ~shortest.contains("E") & (digits <= precision)

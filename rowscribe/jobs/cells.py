@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from rowscribe.dialect import Dialect
 from rowscribe.jobs.common import lines, table
+from rowscribe.jobs.sql import SqlDialect as _D
+from rowscribe.jobs.sql import data_rows as _rows
+from rowscribe.jobs.sql import document as _doc
+from rowscribe.jobs.sql import edge_row as _edge
+from rowscribe.jobs.sql import fixed_text as _fixed
+from rowscribe.jobs.sql import hint_row as _hint
+from rowscribe.jobs.sql import positional_rows as _positional
 from rowscribe.plans.document import export
 
 
@@ -174,3 +181,66 @@ def separator_hint_literal(spark: SparkSession, folder: str) -> DataFrame:
     """sep= with a literal value given by the caller."""
     return _authors(spark, folder, ["id", "name", "email"], Dialect(delimiter="|", set_separator="|"))
 
+
+
+# DuckDB statements of what these jobs return (see rowscribe.jobs.sql).
+
+_ARTICLE_TYPES = {"id": "int", "author_id": "int", "title": "str", "body": "str", "created": "ts", "modified": "ts",
+                  "rating": "double", "views": "int", "featured": "bool"}
+_AUTHOR_TYPES = {"id": "int", "name": "str", "email": "str", "created": "ts"}
+
+
+def _articles_sql(cols, d=_D()):
+    return _rows("articles", [(c, _ARTICLE_TYPES[c]) for c in cols], "id", d)
+
+
+def _authors_sql(cols, d=_D()):
+    return _rows("authors", [(c, _AUTHOR_TYPES[c]) for c in cols], "id", d)
+
+
+TYPED_CELLS_SQL = _articles_sql(["id", "created", "modified", "rating", "views", "featured"])
+FLOAT_CELLS_SQL = _articles_sql(["id", "rating"])
+BOOLEAN_CELLS_SQL = _articles_sql(["id", "featured"], _D(null="NULL"))
+QUOTED_NULL_TOKEN_SQL = _authors_sql(["id", "name", "email"], _D(null="n a"))
+ZERO_NULL_TOKEN_SQL = _articles_sql(["id", "author_id", "title"], _D(null="0"))
+FORMATTED_NULL_SQL = _rows(
+    "articles", [("id", "int"), (_fixed("rating", 1), "text"), ("title", "str")], "id", _D(null="NULL")
+)
+NORMALISE_NEWLINES_SQL = _articles_sql(["id", "body"])
+NEWLINE_TO_CRLF_SQL = _articles_sql(["id", "body"], _D(newline="\r\n"))
+QUOTE_CELLS_SQL = _authors_sql(["id", "name"])
+SINGLE_QUOTE_ENCLOSURE_SQL = _articles_sql(["id", "title"], _D(enclosure="'"))
+UNQUOTED_CELLS_SQL = _articles_sql(["id", "title", "body"], _D(enclosure=""))
+CUSTOM_DELIMITER_SQL = _authors_sql(["id", "name", "email"], _D(delimiter="\t"))
+MULTI_CHAR_DELIMITER_UNQUOTED_SQL = _authors_sql(["id", "name", "email", "created"], _D(delimiter=" | ", enclosure=""))
+CUSTOM_EOL_SQL = _authors_sql(["id", "name"], _D(eol="\r\n"))
+EOL_INSIDE_CELLS_SQL = _articles_sql(["id", "body"], _D(eol="~"))
+BACKSLASH_BEFORE_QUOTE_SQL = _articles_sql(["id", "title"])
+PLAIN_QUOTE_DOUBLING_SQL = _articles_sql(["id", "title", "body"], _D(escape=False))
+FORMATTED_COLUMNS_SQL = _rows(
+    "articles",
+    [
+        ("printf('%08d', id)", "text"),
+        (_fixed("rating", 2), "text"),
+        ("lower(printf('%x', views))", "text"),
+        ("substring(coalesce(title, ''), 1, 10)", "text"),
+        ("'[' || coalesce(title, '') || ']'", "text"),
+    ],
+    "id",
+    _D(),
+)
+PICK_COLUMNS_SQL = _articles_sql(["title", "id", "title"])
+PASSTHROUGH_ROWS_SQL = _authors_sql(["id", "name", "email", "created"])
+HEADER_ROW_SQL = _doc([_edge(1, ["'Author ID'", "'Name'"], _D()), _authors_sql(["id", "name"])])
+FOOTER_ROW_SQL = _doc([_authors_sql(["id", "name"]), _edge(3, ["'All rows'", "'1'"], _D())])
+BOM_BEFORE_HEADER_SQL = _doc([_edge(1, ["'column1'"], _D(), prefix="\ufeff"), _authors_sql(["id", "name"])])
+SEPARATOR_HINT_SQL = _doc([
+    _hint("sep=;", _D(), "articles", prefix="\ufeff"),
+    _articles_sql(["id", "title"], _D(delimiter=";")),
+])
+SEPARATOR_HINT_LITERAL_SQL = _doc([
+    _hint("sep=|", _D(), "authors"),
+    _authors_sql(["id", "name", "email"], _D(delimiter="|")),
+])
+NULL_TOKEN_SQL = _positional("sheet_rows", _D(null="NULL"))
+SKIP_EMPTY_ROWS_SQL = _positional("sheet_rows", _D())

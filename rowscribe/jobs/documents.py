@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowscribe.dialect import Dialect
 from rowscribe.errors import UnknownDatasetError
+from rowscribe.jobs import sql
 from rowscribe.jobs.common import LINE_COLUMNS, lines, output_dir, rejections, table
 from rowscribe.plans.document import export, layout
 from rowscribe.sinks.text import document_size, same_document
@@ -130,3 +131,49 @@ def export_twice_same_bytes(spark: SparkSession, folder: str) -> DataFrame:
     if not same_document(spark, *paths):
         raise AssertionError("a second run of the same export wrote different bytes")
     return docs[1].lines.select(*LINE_COLUMNS)
+
+
+# DuckDB statements of what these jobs return (see rowscribe.jobs.sql).
+
+_D = sql.SqlDialect
+_AUTHORS = [("id", "int"), ("name", "str"), ("email", "str"), ("created", "ts")]
+_ARTICLES = [("id", "int"), ("author_id", "int"), ("title", "str"), ("body", "str"), ("published", "str"),
+             ("created", "ts"), ("modified", "ts"), ("rating", "double"), ("views", "int"), ("featured", "bool")]
+
+ORDERED_UNION_ALL_SQL = sql.document([
+    sql.data_rows("articles", [("id", "int"), ("created", "ts")], "id", _D(), dataset=1),
+    sql.data_rows("authors", [("id", "int"), ("created", "ts")], "id", _D(), dataset=2),
+    sql.data_rows("articles", [("id", "int"), ("created", "ts")], "id", _D(), dataset=3),
+])
+SELECT_NAMED_DATASET_SQL = sql.data_rows("authors", _AUTHORS, "id", _D())
+SELECT_ALL_DATASETS_SQL = sql.document([
+    sql.data_rows("authors", _AUTHORS, "id", _D(), dataset=1),
+    sql.data_rows("articles", _ARTICLES, "id", _D(), dataset=2),
+    sql.data_rows("legacy_texts", [("text_id", "int"), ("source", "str"), ("charset", "str")], "text_id", _D(), dataset=3),
+])
+EXPORT_REGION_NATION_SUPPLIER_SQL = sql.document([
+    sql.data_rows("region", [("r_regionkey", "int"), ("r_name", "str")], "r_regionkey", _D(), dataset=1),
+    sql.data_rows("nation", [("n_nationkey", "int"), ("n_name", "str"), ("n_regionkey", "int")], "n_nationkey", _D(), dataset=2),
+    sql.data_rows(
+        "supplier", [("s_suppkey", "int"), ("s_name", "str"), ("s_nationkey", "int"), ("s_acctbal", "double")],
+        "s_suppkey", _D(), dataset=3,
+    ),
+])
+EXPORT_AUTHORS_AND_ARTICLES_SQL = sql.document([
+    sql.data_rows("authors", _AUTHORS, "id", _D(), dataset=1),
+    sql.data_rows("articles", _ARTICLES, "id", _D(), dataset=2),
+])
+ORDERED_EXPORT_BY_CREATED_SQL = sql.data_rows(
+    "articles", [("id", "int"), ("created", "ts"), ("title", "str")], "row_number() OVER (ORDER BY created, id)", _D()
+)
+WRITE_DOCUMENT_FOLDER_SQL = (
+    "SELECT section, dataset, position, "
+    + sql.first_row_bom("articles", "id")
+    + " || line AS line FROM ("
+    + sql.data_rows("articles", [("id", "int"), ("title", "str")], "id", _D())
+    + ")"
+)
+EXPORT_TEMPLATE_LAYOUT_SQL = (
+    "SELECT 2::INTEGER AS section, 1::INTEGER AS dataset, 0::BIGINT AS position, 'TEST OUTPUT' || chr(10) AS line"
+)
+EXPORT_SHEETS_SEPARATELY_SQL = sql.positional_rows("sheet_rows", _D())

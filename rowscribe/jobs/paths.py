@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowscribe.errors import NestedCellError, PathError
+from rowscribe.jobs import sql
 from rowscribe.jobs.common import rejections, table
 from rowscribe.operators.projection import check_extract
 from rowscribe.plans.document import export
@@ -69,3 +70,28 @@ def reject_nested_cell(spark: SparkSession, folder: str) -> DataFrame:
     except NestedCellError as e:
         return rejections(spark, e.paths)
     return rejections(spark, [])
+
+
+# DuckDB statements of what these jobs return (see rowscribe.jobs.sql).
+
+
+def _records_sql(cells) -> str:
+    return f"SELECT rec_id, {sql.record(cells, sql.SqlDialect())} AS line FROM user_records"
+
+
+NESTED_PATHS_SQL = _records_sql([
+    ("account.username", "str"), ("account.created", "ts"), ("item['name']", "str"), ("tags[1]", "str"), ("tags[3]", "str"),
+])
+OPTIONAL_FIELDS_SQL = _records_sql([
+    ("printf('%d', coalesce(account.id, 0))", "text"), ("account.username", "str"), ("item['name']", "str"),
+    ("item['type']", "str"),
+])
+COMPUTED_COLUMN_SQL = _records_sql([
+    ("account.username", "str"), ("account.created", "ts"), ("'my-' || coalesce(item['name'], '')", "text"),
+])
+JSON_TEXT_PATHS_SQL = _records_sql([
+    ("rec_id", "int"), (sql.json_member("extra", "$.ref.code"), "str"), (sql.json_member("extra", "$.ref.n"), "str"),
+    (sql.json_member("extra", "$.flags[0]"), "str"),
+])
+LENIENT_MISSING_PATH_SQL = _records_sql([("rec_id", "int"), ("NULL", "str"), ("item['name']", "str")])
+TIMESTAMP_CELLS_SQL = _records_sql([("rec_id", "int"), ("account.created", "ts")])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowscribe.dialect import Dialect
+from rowscribe.jobs import sql
 from rowscribe.jobs.common import lines, output_dir, table
 from rowscribe.plans.associations import nest_one
 from rowscribe.plans.document import export
@@ -144,3 +145,85 @@ def export_articles_single_file(spark: SparkSession, folder: str) -> DataFrame:
     doc = export(table(spark, folder, "articles"), extract=["id", "title", "body"], position="id", dialect=d)
     doc.write_single_file(output_dir(spark, "export_articles_single_file") + ".csv")
     return lines(doc)
+
+
+# DuckDB statements of what these jobs return (see rowscribe.jobs.sql).
+
+_D = sql.SqlDialect
+
+EXPORT_ORDERS_WITH_CUSTOMER_SQL = sql.document([
+    sql.edge_row(1, ["'Order'", "'Customer'", "'Total'", "'Date'"], _D()),
+    sql.data_rows(
+        "orders o LEFT JOIN customer c ON c.c_custkey = o.o_custkey",
+        [("o.o_orderkey", "int"), ("c.c_name", "str"), (sql.fixed_text("o.o_totalprice", 2), "text"), ("o.o_orderdate", "ts")],
+        "o.o_orderkey",
+        _D(),
+    ),
+])
+EXPORT_PAGES_HTML_SQL = sql.data_rows("pages", [("page_id", "int"), ("url", "str"), ("html", "str")], "page_id", _D())
+EXPORT_DOCUMENTS_WITH_LABELS_SQL = sql.data_rows(
+    "documents d LEFT JOIN labels l ON l.doc_id = d.doc_id",
+    [("d.doc_id", "int"), ("d.lang", "str"), ("l.quality", "int"), ("l.toxic", "int")],
+    "d.doc_id",
+    _D(null="NULL"),
+)
+EXPORT_CUSTOMER_SEMICOLON_SQL = sql.document([
+    sql.hint_row("sep=;", _D(), "customer"),
+    sql.data_rows(
+        "customer",
+        [("c_custkey", "int"), ("c_name", "str"), ("c_acctbal", "double"), ("c_mktsegment", "str")],
+        "c_custkey",
+        _D(delimiter=";"),
+    ),
+])
+EXPORT_ARTICLES_WITH_AUTHORS_SQL = sql.data_rows(
+    "articles a LEFT JOIN authors u ON u.id = a.author_id",
+    [("a.title", "str"), ("a.body", "str"), ("u.name", "str")],
+    "a.id",
+    _D(),
+)
+EXPORT_ARTICLE_INDEX_SQL = sql.document([
+    sql.edge_row(1, ["'Post ID'", "'Title'", "'Created'"], _D()),
+    sql.data_rows("articles", [("id", "int"), ("title", "str"), ("created", "ts")], "id", _D()),
+])
+EXPORT_ARTICLES_WITH_TOTALS_SQL = sql.document([
+    sql.edge_row(1, ["'id'", "'title'", "'views'"], _D()),
+    sql.data_rows("articles", [("id", "int"), ("title", "str"), ("views", "int")], "id", _D()),
+    sql.edge_row(3, ["'Totals'", "CAST(count(*) AS VARCHAR)", "CAST(sum(views) AS VARCHAR)"], _D(), source="articles"),
+])
+EXPORT_ARTICLES_CUSTOM_DIALECT_SQL = (
+    "SELECT section, dataset, position, "
+    + sql.first_row_bom("articles", "id")
+    + " || line AS line FROM ("
+    + sql.data_rows(
+        "articles", [("id", "int"), ("title", "str"), ("body", "str")], "id", _D(delimiter="\t", newline="\\r\\n", eol="~")
+    )
+    + ")"
+)
+EXPORT_ARTICLES_SINGLE_FILE_SQL = sql.data_rows(
+    "articles", [("id", "int"), ("title", "str"), ("body", "str")], "id", _D(newline="\\r\\n")
+)
+_LINEITEM = [("l_orderkey", "int"), ("l_partkey", "int"), ("l_suppkey", "int"), ("l_linenumber", "int"),
+             ("l_quantity", "double"), ("l_extendedprice", "double"), ("l_discount", "double"), ("l_tax", "double"),
+             ("l_returnflag", "str"), ("l_linestatus", "str"), ("l_shipdate", "ts")]
+EXPORT_LINEITEM_BULK_SQL = f"SELECT 2::INTEGER AS section, 1::INTEGER AS dataset, {sql.record(_LINEITEM, _D())} AS line FROM lineitem"
+EXPORT_CONVERSATIONS_TILDE_SQL = (
+    "SELECT 2::INTEGER AS section, 1::INTEGER AS dataset, "
+    + sql.record([("conv_id", "int"), ("turn", "int"), ("role", "str"), ("text", "str")], _D(eol="~"))
+    + " AS line FROM conversations"
+)
+EXPORT_EVENTS_PROPS_FIELD_SQL = (
+    "SELECT 2::INTEGER AS section, 1::INTEGER AS dataset, "
+    + sql.record(
+        [("event_id", "int"), ("ts", "ts"), ("event_type", "str"), ("value", "double"), (sql.json_member("props", "$.k"), "str")],
+        _D(),
+    )
+    + " AS line FROM events"
+)
+EXPORT_EMBEDDING_ELEMENTS_SQL = sql.data_rows(
+    "embeddings",
+    [("vec_id", "int"), ("CAST(embedding[1] AS DOUBLE)", "double"), ("CAST(embedding[2] AS DOUBLE)", "double"),
+     ("CAST(embedding[3] AS DOUBLE)", "double"), ("label", "int")],
+    "vec_id",
+    _D(),
+)
