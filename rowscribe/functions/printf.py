@@ -147,7 +147,7 @@ def conversion_expr(value: Column, dtype: T.DataType, conv: Conversion, name: st
             core = F.bin(n)
         return _pad(core, conv, signed=False)
     if k == "c":
-        return F.chr(as_long(value, dtype, name))
+        return F.chr(F.pmod(as_long(value, dtype, name), F.lit(256)))
     if k in "fF":
         p = 6 if conv.precision is None else conv.precision
         core = _with_plus(F.format_string(f"%.{p}f", as_double(value, dtype, name)), conv)

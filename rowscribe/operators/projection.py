@@ -21,6 +21,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,8 +157,6 @@ def python_cell(fn: Callable[[Any], Any], columns: Sequence[str], return_type: T
     Range-sorted exports sample their input first, so ``fn`` must be
     deterministic.
     """
-    import pandas as pd
-
     @F.pandas_udf(return_type)
     def _cell(s: pd.DataFrame) -> pd.Series:
         return pd.Series(fn(s))
