@@ -59,6 +59,7 @@ def part_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
 
 def _write_bytes(spark: SparkSession, p: str, data: bytes) -> None:
     fs = _fs(spark, p)
+    fs.setWriteChecksum(False)
     out = fs.create(_path(spark, p), True)
     try:
         out.write(bytearray(data))
@@ -70,6 +71,7 @@ def _concat(spark: SparkSession, sources: list[str], dest: str) -> None:
     jvm = _jvm(spark)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     fs = _fs(spark, dest)
+    fs.setWriteChecksum(False)
     out = fs.create(_path(spark, dest), False)
     try:
         for src in sources:
