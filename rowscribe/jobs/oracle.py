@@ -60,4 +60,6 @@ ORACLE_SQL: dict[str, str] = {
     "json_text_paths": paths.JSON_TEXT_PATHS_SQL,
     "lenient_missing_path": paths.LENIENT_MISSING_PATH_SQL,
     "timestamp_cells": paths.TIMESTAMP_CELLS_SQL,
+    "export_authors_with_article_counts": tables.EXPORT_AUTHORS_WITH_ARTICLE_COUNTS_SQL,
+    "export_orders_by_status": tables.EXPORT_ORDERS_BY_STATUS_SQL,
 }

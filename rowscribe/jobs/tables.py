@@ -147,6 +147,48 @@ def export_articles_single_file(spark: SparkSession, folder: str) -> DataFrame:
     return lines(doc)
 
 
+def export_authors_with_article_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author with the number of articles written and their total
+    views, as an ordered document under a header.
+
+    Articles are aggregated per author before the join (partial aggregation
+    on the map side, so an author with a large share of articles costs one
+    row per partition in the shuffle), then joined to the author table.
+    """
+    per_author = (
+        table(spark, folder, "articles")
+        .where(F.col("author_id").isNotNull())
+        .groupBy("author_id")
+        .agg(F.count(F.lit(1)).alias("articles"), F.sum("views").alias("views"))
+    )
+    authors = table(spark, folder, "authors").select("id", "name")
+    rows = nest_one(authors, per_author, "id", "author_id", "stats")
+    doc = export(
+        rows,
+        extract=["id", "name", "stats.articles", "stats.views"],
+        header=["Author ID", "Name", "Articles", "Views"],
+        position="id",
+        dialect=Dialect(null="0"),
+    )
+    doc.write(output_dir(spark, "export_authors_with_article_counts"))
+    return lines(doc)
+
+
+def export_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """One document per order status, each listing its orders by key with
+    the price to two decimals; a status holding most orders is spread over
+    several range partitions."""
+    orders = table(spark, folder, "orders")
+    doc = export(
+        orders,
+        extract=["o_orderkey", ("o_totalprice", "%.2f"), "o_orderdate", "o_orderpriority"],
+        position="o_orderkey",
+        keep=["o_orderstatus"],
+    )
+    doc.write_partitioned(output_dir(spark, "export_orders_by_status"), by="o_orderstatus")
+    return doc.lines.select("o_orderstatus", "position", "line")
+
+
 # DuckDB statements of what these jobs return (see rowscribe.jobs.sql).
 
 _D = sql.SqlDialect
@@ -227,3 +269,21 @@ EXPORT_EMBEDDING_ELEMENTS_SQL = sql.data_rows(
     "vec_id",
     _D(),
 )
+EXPORT_AUTHORS_WITH_ARTICLE_COUNTS_SQL = sql.document([
+    sql.edge_row(1, ["'Author ID'", "'Name'", "'Articles'", "'Views'"], _D()),
+    sql.data_rows(
+        "authors u LEFT JOIN (SELECT author_id, count(*) AS n, sum(views) AS v FROM articles "
+        "WHERE author_id IS NOT NULL GROUP BY author_id) s ON s.author_id = u.id",
+        [("u.id", "int"), ("u.name", "str"), ("s.n", "int"), ("s.v", "int")],
+        "u.id",
+        _D(null="0"),
+    ),
+])
+EXPORT_ORDERS_BY_STATUS_SQL = (
+    "SELECT o_orderstatus, o_orderkey AS position, "
+    + sql.record(
+        [("o_orderkey", "int"), (sql.fixed_text("o_totalprice", 2), "text"), ("o_orderdate", "ts"), ("o_orderpriority", "str")],
+        _D(),
+    )
+    + " AS line FROM orders"
+)
