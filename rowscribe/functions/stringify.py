@@ -64,14 +64,16 @@ def general_float(x: Column, precision: int = FLOAT_PRECISION, exp_char: str = "
     positional = F.call_function("format_number", x, pattern)
     rounded = F.when((exponent < -4) | (exponent >= precision), exp_form).otherwise(positional)
     shortest = x.cast("string")
-    digits = F.length(F.ltrim(F.translate(shortest, "-.", ""), F.lit("0")))
-    plain = ~shortest.contains("E") & (digits <= precision)
+    # Positional and at most `precision` + 1 characters: at most `precision`
+    # digits, because the text always holds a point.
+    plain = (F.length(shortest) <= precision + 1) & ~shortest.contains("E")
+    short_text = F.when(shortest.endswith(".0"), F.left(shortest, F.length(shortest) - 2)).otherwise(shortest)
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("NAN"))
         .when(x == float("inf"), F.lit("INF"))
         .when(x == float("-inf"), F.lit("-INF"))
-        .when(plain, F.regexp_replace(shortest, r"\.0$", ""))
+        .when(plain, short_text)
         .otherwise(rounded)
     )
 
