@@ -65,15 +65,16 @@ def general_float(x: Column, precision: int = FLOAT_PRECISION, exp_char: str = "
     rounded = F.when((exponent < -4) | (exponent >= precision), exp_form).otherwise(positional)
     shortest = x.cast("string")
     # Positional and at most `precision` + 1 characters: at most `precision`
-    # digits, because the text always holds a point.
-    plain = (F.length(shortest) <= precision + 1) & ~shortest.contains("E")
+    # digits, because the text always holds a point (NaN and Infinity hold
+    # none).  Tested first, so the cast is shared by every branch.
+    plain = shortest.contains(".") & ~shortest.contains("E") & (F.length(shortest) <= precision + 1)
     short_text = F.when(shortest.endswith(".0"), F.left(shortest, F.length(shortest) - 2)).otherwise(shortest)
     return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
+        F.when(plain, short_text)
+        .when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("NAN"))
         .when(x == float("inf"), F.lit("INF"))
         .when(x == float("-inf"), F.lit("-INF"))
-        .when(plain, short_text)
         .otherwise(rounded)
     )
 

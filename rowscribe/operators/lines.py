@@ -46,6 +46,19 @@ def token_text(d: Dialect) -> Column:
     return quote(normalise_newlines(F.lit(d.null), d.newline), d.delimiter, d.enclosure, d.escape)
 
 
+def or_token(text: Column, token: Column) -> Column:
+    """``coalesce(text, token)``, written so that both branch conditions read
+    ``text``.
+
+    That makes ``text`` a common subexpression, which whole-stage code
+    generation evaluates once, in a method of its own when it is long.  A
+    record of many long cell expressions (doubles, printf templates) then
+    keeps every generated method under the JIT's size limit; as one method
+    it would run interpreted, several times slower.
+    """
+    return F.when(text.isNotNull(), text).when(text.isNull(), token)
+
+
 def _fast(cell: Cell, d: Dialect) -> Column | None:
     """A cheaper finished-cell expression for types whose text never needs
     line-break or quoting work, or always needs the same quotes."""
@@ -54,13 +67,13 @@ def _fast(cell: Cell, d: Dialect) -> Column | None:
     chars = charset_of_text(cell.dtype)
     specials = _specials(d)
     if chars is not None and not any(s in chars for s in specials):
-        return F.coalesce(cell_text(cell.column, cell.dtype, cell.name, d.data_encoding), token_text(d))
+        return or_token(cell_text(cell.column, cell.dtype, cell.name, d.data_encoding), token_text(d))
     if isinstance(cell.dtype, (T.TimestampType, T.TimestampNTZType)) and (
         not d.quoting or (" " in specials and not any(ch in d.enclosure for ch in "0123456789-: "))
     ):
         text = cell_text(cell.column, cell.dtype, cell.name, d.data_encoding)
         done = F.concat(F.lit(d.enclosure), text, F.lit(d.enclosure)) if d.quoting else text
-        return F.coalesce(done, token_text(d))
+        return or_token(done, token_text(d))
     return None
 
 
@@ -87,7 +100,7 @@ def render(df: DataFrame, cells: Sequence[Cell], dialect: Dialect, keep: Mapping
             quoted.append(F.col(name))
             continue
         text = cell.column if cell.formatted else cell_text(cell.column, cell.dtype, cell.name, d.data_encoding)
-        raw.append(F.coalesce(text, F.lit(d.null)).alias(name))
+        raw.append(or_token(text, F.lit(d.null)).alias(name))
         normalised.append(normalise_newlines(F.col(name), d.newline).alias(name))
         quoted.append(quote(F.col(name), d.delimiter, d.enclosure, d.escape, specials).alias(name))
     keep_cols = [F.col(k) for k in keep]
