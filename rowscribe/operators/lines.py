@@ -59,6 +59,13 @@ def or_token(text: Column, token: Column) -> Column:
     return F.when(text.isNotNull(), text).when(text.isNull(), token)
 
 
+def in_own_method(c: Column) -> Column:
+    """``c`` itself, read by two branch conditions so that it becomes a common
+    subexpression and, when long, gets a generated method of its own (see
+    :func:`or_token`)."""
+    return F.when(c.isNotNull(), c).when(c.isNull(), c)
+
+
 def _fast(cell: Cell, d: Dialect) -> Column | None:
     """A cheaper finished-cell expression for types whose text never needs
     line-break or quoting work, or always needs the same quotes."""
@@ -101,8 +108,8 @@ def render(df: DataFrame, cells: Sequence[Cell], dialect: Dialect, keep: Mapping
             continue
         text = cell.column if cell.formatted else cell_text(cell.column, cell.dtype, cell.name, d.data_encoding)
         raw.append(or_token(text, F.lit(d.null)).alias(name))
-        normalised.append(normalise_newlines(F.col(name), d.newline).alias(name))
-        quoted.append(quote(F.col(name), d.delimiter, d.enclosure, d.escape, specials).alias(name))
+        normalised.append(in_own_method(normalise_newlines(F.col(name), d.newline)).alias(name))
+        quoted.append(in_own_method(quote(F.col(name), d.delimiter, d.enclosure, d.escape, specials)).alias(name))
     keep_cols = [F.col(k) for k in keep]
     staged = df.select(*kept, *raw).select(*keep_cols, *normalised).select(*keep_cols, *quoted)
     body = apply_eol(join_cells([F.col(f"_c{i}") for i in range(len(cells))], d.delimiter), d.eol)
