@@ -152,6 +152,12 @@ def export_articles_shift_jis(spark: SparkSession, folder: str) -> DataFrame:
     return _article_hex(spark, folder, ["id", "title"], Dialect(csv_encoding="Shift_JIS", on_unmappable="replace"))
 
 
+def export_articles_windows_1252(spark: SparkSession, folder: str) -> DataFrame:
+    """Article ids, titles and bodies in Windows-1252, ? for characters it
+    lacks; unlike Latin-1 it holds the euro sign and curly quotes."""
+    return _article_hex(spark, folder, ["id", "title", "body"], Dialect(csv_encoding="windows-1252", on_unmappable="replace"))
+
+
 def export_articles_utf16le_bom(spark: SparkSession, folder: str) -> DataFrame:
     """Article ids and bodies as UTF-16LE with a byte-order mark."""
     return _article_hex(spark, folder, ["id", "body"], Dialect(csv_encoding="UTF-16LE", bom=True))

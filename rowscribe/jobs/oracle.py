@@ -42,6 +42,7 @@ ORACLE_SQL: dict[str, str] = {
     "export_articles_custom_dialect": tables.EXPORT_ARTICLES_CUSTOM_DIALECT_SQL,
     "export_articles_single_file": tables.EXPORT_ARTICLES_SINGLE_FILE_SQL,
     "export_lineitem_bulk": tables.EXPORT_LINEITEM_BULK_SQL,
+    "export_lineitem_ordered": tables.EXPORT_LINEITEM_ORDERED_SQL,
     "export_conversations_tilde": tables.EXPORT_CONVERSATIONS_TILDE_SQL,
     "export_events_props_field": tables.EXPORT_EVENTS_PROPS_FIELD_SQL,
     "export_embedding_elements": tables.EXPORT_EMBEDDING_ELEMENTS_SQL,

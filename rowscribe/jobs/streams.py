@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowscribe.dialect import DEFAULT
+from rowscribe.dialect import DEFAULT, Dialect
 from rowscribe.jobs.common import output_dir
 from rowscribe.sources.tables import SCHEMAS
-from rowscribe.streaming.export import read_record_index, start_export, stream_source
+from rowscribe.plans.document import KEY
+from rowscribe.streaming.export import encode_records, read_record_index, start_export, stream_source
+
+# Dialect of the continuous Shift_JIS export: CRLF record ends, ? for
+# characters Shift_JIS lacks.
+SHIFT_JIS_STREAM = Dialect(eol="\r\n", csv_encoding="Shift_JIS", on_unmappable="replace")
 
 
 def run_article_stream(spark: SparkSession, source: DataFrame, base: str) -> DataFrame:
@@ -46,3 +52,26 @@ def stream_export_user_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     q.awaitTermination()
     return read_record_index(spark, f"{base}/records", DEFAULT, keep=["rec_id"]).select("rec_id", "line")
+
+
+def stream_export_shift_jis(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles streamed into Shift_JIS with CRLF record ends.
+
+    Each micro-batch encodes whole records, terminators included, before
+    they are written; returns each record written so far as the hex of its
+    bytes: (section, dataset, position, line_hex).
+    """
+    base = output_dir(spark, "stream_export_shift_jis")
+    source = stream_source(spark, folder, SCHEMAS["articles"], name_glob="articles.parquet")
+    q = start_export(
+        source,
+        f"{base}/out",
+        f"{base}/checkpoint",
+        extract=["id", "title"],
+        position="id",
+        dialect=SHIFT_JIS_STREAM,
+        record_index=f"{base}/records",
+    )
+    q.awaitTermination()
+    records = read_record_index(spark, f"{base}/records", SHIFT_JIS_STREAM)
+    return encode_records(records, SHIFT_JIS_STREAM).select(*KEY, F.hex("data").alias("line_hex"))

@@ -41,6 +41,25 @@ def export_lineitem_bulk(spark: SparkSession, folder: str) -> DataFrame:
     return doc.lines.select("section", "dataset", "line")
 
 
+# Document order of the ordered line-item export, before the tie-breaking columns.
+LINEITEM_ORDER = ["l_orderkey", "l_linenumber"]
+
+
+def export_lineitem_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole line-item table, every column, in order key and line number
+    order, each record's position its 1-based rank.
+
+    The remaining columns break ties, so repeated keys and repeated rows
+    still give one document whatever the partitioning, and a hot order key
+    can still be split between range partitions.  Beside the unordered bulk
+    export this prices ordering: one range-partitioned sort.
+    """
+    li = table(spark, folder, "lineitem")
+    doc = export(li, order_by=LINEITEM_ORDER + [c for c in li.columns if c not in LINEITEM_ORDER])
+    doc.write(output_dir(spark, "export_lineitem_ordered"))
+    return lines(doc)
+
+
 def export_pages_html(spark: SparkSession, folder: str) -> DataFrame:
     """Raw web pages with markup full of quotes, commas and line breaks."""
     return lines(export(table(spark, folder, "pages"), position="page_id"))
@@ -249,6 +268,10 @@ _LINEITEM = [("l_orderkey", "int"), ("l_partkey", "int"), ("l_suppkey", "int"),
              ("l_quantity", "double"), ("l_extendedprice", "double"), ("l_discount", "double"), ("l_tax", "double"),
              ("l_returnflag", "str"), ("l_linestatus", "str"), ("l_shipdate", "ts")]
 EXPORT_LINEITEM_BULK_SQL = f"SELECT 2::INTEGER AS section, 1::INTEGER AS dataset, {sql.record(_LINEITEM, _D())} AS line FROM lineitem"
+_LINEITEM_RANK = ", ".join(
+    f"{c} NULLS FIRST" for c in LINEITEM_ORDER + [c for c, _ in _LINEITEM if c not in LINEITEM_ORDER]
+)
+EXPORT_LINEITEM_ORDERED_SQL = sql.data_rows("lineitem", _LINEITEM, f"row_number() OVER (ORDER BY {_LINEITEM_RANK})", _D())
 EXPORT_CONVERSATIONS_TILDE_SQL = (
     "SELECT 2::INTEGER AS section, 1::INTEGER AS dataset, "
     + sql.record([("conv_id", "int"), ("turn", "int"), ("role", "str"), ("text", "str")], _D(eol="~"))

@@ -139,18 +139,7 @@ class Document:
         return t.select(*KEY, *self.keep, F.concat(F.col(TEXT), F.lit(self.terminator)).alias("line"))
 
     def _encode(self, df: DataFrame, text: Column, alias: str) -> DataFrame:
-        d = self.dialect
-        charset = d.charset
-        cols = [c for c in df.columns if c != TEXT]
-        if charset == "UTF-8":
-            return df.select(*cols, F.encode(text, "UTF-8").alias(alias))
-        if charset in cs.SINGLE_BYTE_MAX:
-            src = cs.replace_unmappable(text, charset) if d.on_unmappable == "replace" else text
-            return df.select(*cols, F.encode(src, charset).alias(alias))
-        if not cs.needs_java_charsets(charset):
-            return df.select(*cols, F.encode(text, charset).alias(alias))
-        with cs.java_charsets(self.spark, replace_errors=d.on_unmappable != "error"):
-            return df.select(*cols, F.encode(text, charset).alias(alias))
+        return encode_text(df, text, alias, self.dialect, drop=TEXT)
 
     @property
     def encoded(self) -> DataFrame:
@@ -193,6 +182,24 @@ class Document:
 # -- building documents --------------------------------------------------
 
 
+def encode_text(df: DataFrame, text: Column, alias: str, dialect: Dialect, drop: str | None = None) -> DataFrame:
+    """``df`` with ``text`` encoded in the dialect's charset as column
+    ``alias``; characters the charset lacks fail the job or become ``?``
+    by the dialect's policy.  Column ``drop`` is left out."""
+    d = dialect
+    charset = d.charset
+    cols = [c for c in df.columns if c != drop]
+    if charset == "UTF-8":
+        return df.select(*cols, F.encode(text, "UTF-8").alias(alias))
+    if charset in cs.SINGLE_BYTE_MAX:
+        src = cs.replace_unmappable(text, charset) if d.on_unmappable == "replace" else text
+        return df.select(*cols, F.encode(src, charset).alias(alias))
+    if not cs.needs_java_charsets(charset):
+        return df.select(*cols, F.encode(text, charset).alias(alias))
+    with cs.java_charsets(df.sparkSession, replace_errors=d.on_unmappable != "error"):
+        return df.select(*cols, F.encode(text, charset).alias(alias))
+
+
 def literal_row(spark: SparkSession, cells: Sequence[Any]) -> DataFrame:
     """A one-row, one-partition frame holding literal cells in order."""
     return spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(f"_h{i}") for i, v in enumerate(cells)])

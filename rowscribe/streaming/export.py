@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowscribe.dialect import DEFAULT, Dialect
-from rowscribe.plans.document import KEY, TEXT, export
+from rowscribe.plans.document import KEY, TEXT, encode_text, export
 
 
 def start_export(
@@ -80,6 +80,12 @@ def read_record_index(spark: SparkSession, record_index: str, dialect: Dialect =
     return df.select(*KEY, *keep, F.concat(F.col(TEXT), F.lit(dialect.eol)).alias("line"))
 
 
+def encode_records(records: DataFrame, dialect: Dialect) -> DataFrame:
+    """Records read back from the index (with ``line``) as the bytes written
+    for them: ``line`` replaced by ``data`` in the dialect's charset."""
+    return encode_text(records, F.col("line"), "data", dialect, drop="line")
+
+
 def stream_source(
     spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int | None = None, name_glob: str | None = None
 ) -> DataFrame:

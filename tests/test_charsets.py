@@ -149,3 +149,24 @@ def test_sheets_utf16_hint(spark, folder):
         assert not data.startswith(b"\xff\xfe")
         text = data.decode("utf-16-le")
         assert text.endswith("\r\n") and "\n" not in text[:-2] and "\r" not in text[:-2]
+
+
+def cp1252_replace(s):
+    return s.encode("cp1252", errors="replace")
+
+
+def test_windows_1252_articles(spark, folder):
+    text = text_lines(spark, folder, "articles", ["id", "title", "body"], "id")
+    got = by_position(charsets.export_articles_windows_1252(spark, folder), "line_hex")
+    assert set(got) == set(text)
+    for pos, line in text.items():
+        assert got[pos] == cp1252_replace(line).hex().upper(), (pos, line)
+
+
+def test_windows_1252_holds_what_latin1_lacks(spark):
+    # made-up rows for the test: euro sign, curly quotes, a dash, CJK, an emoji
+    df = spark.createDataFrame([(1, "5€ “quoted” – x"), (2, "日本 \U0001f600")], "id long, t string")
+    doc = export(df, extract=["id", "t"], position="id", dialect=Dialect(csv_encoding="windows-1252", on_unmappable="replace"))
+    got = by_position(doc.hex_lines(), "line_hex")
+    assert bytes.fromhex(got[1]) == b'1,"5\x80 \x93quoted\x94 \x96 x"\n'
+    assert bytes.fromhex(got[2]) == b'2,"?? ?"\n'

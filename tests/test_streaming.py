@@ -49,3 +49,33 @@ def test_stream_rejects_document_level_options(spark, out_dir):
     src = stream_source(spark, out_dir + "/empty", SCHEMA)
     with pytest.raises(ValueError):
         start_export(src, out_dir + "/o", out_dir + "/c", dialect=Dialect(bom=True))
+
+
+def test_stream_shift_jis_job(spark, data_dir):
+    from rowscribe import export
+    from rowscribe.jobs.streams import SHIFT_JIS_STREAM, stream_export_shift_jis
+    from rowscribe.sources.tables import read_table
+
+    folder = os.path.join(data_dir, "sf0.01")
+    got = {r.position: bytes.fromhex(r.line_hex) for r in stream_export_shift_jis(spark, folder).collect()}
+    doc = export(read_table(spark, folder, "articles"), extract=["id", "title"], position="id", dialect=SHIFT_JIS_STREAM)
+    want = {r.position: bytes(r.data) for r in doc.encoded.select("position", "data").collect()}
+    assert got == want
+    assert all(b.endswith(b"\r\n") for b in got.values())
+
+
+def test_stream_shift_jis_bytes_on_disk(spark, out_dir):
+    from rowscribe.jobs.streams import SHIFT_JIS_STREAM
+
+    inbox, out, ck, idx = (f"{out_dir}/{n}" for n in ("inbox", "out", "checkpoint", "records"))
+    # made-up rows for the test: kana, a CJK character, an emoji Shift_JIS lacks, a line break
+    deliver(spark, [(1, "あい"), (2, "日 \U0001f600")], inbox, "part1")
+    deliver(spark, [(3, "two\nlines")], inbox, "part2")
+    src = stream_source(spark, inbox + "/*", SCHEMA, max_files_per_trigger=1)
+    start_export(src, out, ck, extract=["id", "title"], position="id", dialect=SHIFT_JIS_STREAM, record_index=idx).awaitTermination()
+    batches = sorted(os.listdir(out))
+    assert len(batches) == 2
+    first = read_document(spark, f"{out}/{batches[0]}")
+    second = read_document(spark, f"{out}/{batches[1]}")
+    assert sorted(first.split(b"\r\n")) == sorted([b"", b"1,\x82\xa0\x82\xa2", b'2,"\x93\xfa ?"'])
+    assert second == b'3,"two\r\nlines"\r\n'
