@@ -74,6 +74,9 @@ class Document:
     keep_types: dict[str, T.DataType] = field(default_factory=dict)
     has_header: bool = False
     raw: bool = False
+    # Records already lie in document order across partitions: positions are
+    # ranks from a range-partitioned sort, so writing needs no second sort.
+    ranked: bool = False
 
     # -- lines -------------------------------------------------------------
     def _nulls(self) -> list[Column]:
@@ -350,7 +353,9 @@ def export(
     body = parts[0]
     for p in parts[1:]:
         body = body.unionByName(p)
-    return Document(spark, body, dialect, ordered, keep, keep_types, has_header=header is not None)
+    return Document(
+        spark, body, dialect, ordered, keep, keep_types, has_header=header is not None, ranked=order_by is not None
+    )
 
 
 def layout(

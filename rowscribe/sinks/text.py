@@ -4,7 +4,8 @@ document per group.
 A document folder holds part files whose concatenation in name order is the
 document.  Ordered documents are range-sorted by (section, dataset,
 position), so part files come out in document order with no single-task
-step.  Unordered documents keep their partitions as they are: hint and
+step; documents numbered by rank are already range-sorted and are written
+as they lie.  Unordered documents keep their partitions as they are: hint and
 header come from one-partition frames unioned first, the footer last, and
 Spark numbers part files in partition order.
 
@@ -145,7 +146,7 @@ def write_document(doc: Document, path: str) -> str:
     """Write the document as a folder of text files; returns ``path``."""
     spark = doc.spark
     t = doc.text()
-    if doc.ordered:
+    if doc.ordered and not doc.ranked:
         t = t.orderBy(*KEY)
     payload, sep, charset = _payload(doc, t)
     writer = payload.select("value").write.mode("overwrite").option("lineSep", sep)

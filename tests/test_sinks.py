@@ -114,3 +114,22 @@ def test_spread_keeps_results(spark, articles):
     a = export(articles, extract=["id", "title"], position="id").lines
     b = export(articles, extract=["id", "title"], position="id", parallel=False).lines
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+@pytest.mark.parametrize("dialect", [Dialect(), Dialect(bom=True, csv_encoding="UTF-16LE"), Dialect(set_separator=True)])
+def test_ranked_document_written_in_rank_order(spark, articles, out_dir, dialect):
+    doc = export(articles.repartition(7), extract=["id", "created", "title"], order_by=["created", "id"],
+                 header=["id", "created", "title"], footer=["end"], dialect=dialect)
+    doc.write(out_dir + "/doc")
+    files = part_files(spark, out_dir + "/doc")
+    assert len(files) > 3
+    data = read_document(spark, out_dir + "/doc")
+    want = b"".join(bytes(r.data) for r in doc.encoded.orderBy("section", "dataset", "position").collect())
+    assert data == want
+
+
+def test_ranked_positions_follow_the_order(spark, articles):
+    doc = export(articles.repartition(7), extract=["id"], order_by=["created", "id"])
+    got = [int(r.line) for r in doc.lines.orderBy("position").collect()]
+    want = [r.id for r in articles.orderBy("created", "id").collect()]
+    assert got == want
