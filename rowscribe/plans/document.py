@@ -40,6 +40,10 @@ from rowscribe.plans.ordering import with_rank
 SECTION_HINT, SECTION_HEADER, SECTION_DATA, SECTION_FOOTER = 0, 1, 2, 3
 KEY = ("section", "dataset", "position")
 TEXT = "_text"
+# Spark numbers part files with five digits (part-00000, ...), so their name
+# order is their partition order only below 100000 partitions.  Unordered
+# data beyond this many input partitions are merged into fewer tasks.
+MAX_DATA_PARTITIONS = 99_000
 
 Position = str | Column | Callable[[DataFrame], Column] | None
 
@@ -343,6 +347,9 @@ def export(
             compiled = compile_extract(safe, extract, strict, top, source_schema)
             body = render(safe, compiled, dialect, key_ref)
         bodies.append(body)
+    if not ordered and not datasets[0][1].isStreaming:
+        share = max(1, MAX_DATA_PARTITIONS // len(bodies))
+        bodies = [b.coalesce(share) if b.rdd.getNumPartitions() > share else b for b in bodies]
     nulls = {k: F.lit(None).cast(keep_types[k]) for k in keep}
     parts = []
     if header is not None:

@@ -133,3 +133,16 @@ def test_ranked_positions_follow_the_order(spark, articles):
     got = [int(r.line) for r in doc.lines.orderBy("position").collect()]
     want = [r.id for r in articles.orderBy("created", "id").collect()]
     assert got == want
+
+
+def test_many_partitions_merged_below_part_name_width(spark, articles, out_dir, monkeypatch):
+    from rowscribe.plans import document
+
+    monkeypatch.setattr(document, "MAX_DATA_PARTITIONS", 4)
+    doc = export(articles.repartition(11), extract=["id"], header=["id"], footer=["end"])
+    doc.write(out_dir + "/doc")
+    files = part_files(spark, out_dir + "/doc")
+    assert len(files) <= 6
+    data = read_document(spark, out_dir + "/doc").decode()
+    assert data.startswith("id\n") and data.endswith("end\n")
+    assert sorted(data.split("\n")[1:-2]) == sorted(r.line[:-1] for r in doc.lines.where("section = 2").collect())
