@@ -35,7 +35,7 @@ from rowscribe.functions import charsets as cs
 from rowscribe.functions.text import apply_eol
 from rowscribe.operators.lines import BODY, render, render_array
 from rowscribe.operators.projection import compile_extract, passthrough_cells, prepare
-from rowscribe.plans.ordering import with_rank
+from rowscribe.plans.ordering import MAX_RANGE_PARTITIONS, with_rank
 
 SECTION_HINT, SECTION_HEADER, SECTION_DATA, SECTION_FOOTER = 0, 1, 2, 3
 KEY = ("section", "dataset", "position")
@@ -43,7 +43,7 @@ TEXT = "_text"
 # Spark numbers part files with five digits (part-00000, ...), so their name
 # order is their partition order only below 100000 partitions.  Unordered
 # data beyond this many input partitions are merged into fewer tasks.
-MAX_DATA_PARTITIONS = 99_000
+MAX_DATA_PARTITIONS = MAX_RANGE_PARTITIONS
 
 Position = str | Column | Callable[[DataFrame], Column] | None
 

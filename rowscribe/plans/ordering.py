@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _LOW_BITS = 33
+# At most this many range partitions, so that documents written partition by
+# partition keep part-file names (five-digit numbers) in document order.
+MAX_RANGE_PARTITIONS = 99_000
 
 
 def shared_scratch(spark: SparkSession, purpose: str) -> str:
@@ -54,7 +57,7 @@ def with_rank(df: DataFrame, order: list[Column | str], name: str = "position",
     unspecified order; make the order total (add a key) for stable ranks.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGE_PARTITIONS)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     sorted_rows = (
         df.repartitionByRange(n, *cols)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rowscribe.errors import DialectError, UnmappableError
 from rowscribe.functions import charsets as cs
-from rowscribe.plans.document import KEY, TEXT, Document
+from rowscribe.plans.document import KEY, MAX_DATA_PARTITIONS, TEXT, Document
 
 BOM_FILE = "part-0-bom"
 
@@ -139,6 +139,16 @@ def _bom_bytes(doc: Document) -> bytes:
     return cs.BOMS[doc.dialect.charset]
 
 
+def _range_sorted(t: DataFrame, order: list[Column]) -> DataFrame:
+    """``t`` range-partitioned and sorted by ``order``, in at most
+    ``MAX_DATA_PARTITIONS`` partitions so that part-file names keep document
+    order."""
+    n = int(t.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if n <= MAX_DATA_PARTITIONS:
+        return t.orderBy(*order)
+    return t.repartitionByRange(MAX_DATA_PARTITIONS, *order).sortWithinPartitions(*order)
+
+
 # -- writers -------------------------------------------------------------
 
 
@@ -147,7 +157,7 @@ def write_document(doc: Document, path: str) -> str:
     spark = doc.spark
     t = doc.text()
     if doc.ordered and not doc.ranked:
-        t = t.orderBy(*KEY)
+        t = _range_sorted(t, [F.col(k) for k in KEY])
     payload, sep, charset = _payload(doc, t)
     writer = payload.select("value").write.mode("overwrite").option("lineSep", sep)
     if charset != "UTF-8":
@@ -193,7 +203,7 @@ def write_partitioned(doc: Document, path: str, by: str) -> str:
         raise ValueError("per-group documents take no header, hint or byte-order mark")
     order = [F.col(by), *[F.col(k) for k in KEY]]
     t = doc.text().where(F.col("section") == 2)
-    t = t.repartitionByRange(*order).sortWithinPartitions(*order)
+    t = _range_sorted(t, order)
     payload, sep, charset = _payload(doc, t)
     writer = payload.select(by, "value").write.mode("overwrite").partitionBy(by).option("lineSep", sep)
     if charset != "UTF-8":

@@ -146,3 +146,13 @@ def test_many_partitions_merged_below_part_name_width(spark, articles, out_dir,
     data = read_document(spark, out_dir + "/doc").decode()
     assert data.startswith("id\n") and data.endswith("end\n")
     assert sorted(data.split("\n")[1:-2]) == sorted(r.line[:-1] for r in doc.lines.where("section = 2").collect())
+
+
+def test_ordered_write_caps_range_partitions(spark, articles, out_dir, monkeypatch):
+    from rowscribe.sinks import text
+
+    monkeypatch.setattr(text, "MAX_DATA_PARTITIONS", 3)
+    doc = export(articles.repartition(7), extract=["id", "title"], header=["id", "title"], position="id")
+    doc.write(out_dir + "/doc")
+    assert len(part_files(spark, out_dir + "/doc")) <= 3
+    assert read_document(spark, out_dir + "/doc") == concat_lines(doc).encode("utf-8")
