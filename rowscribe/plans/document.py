@@ -222,6 +222,13 @@ def _edge_lines(
     return render(df, cells, dialect, keep)
 
 
+# Column types a row hash can read.
+_HASHABLE = (
+    T.StringType, T.BinaryType, T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
+    T.FloatType, T.DoubleType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType,
+)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores when the input has fewer splits.
 
@@ -229,13 +236,21 @@ def spread(df: DataFrame) -> DataFrame:
     of splits (a small file, one row group) would render in a handful of
     tasks.  Large inputs already have more splits than cores and are left
     alone, so this never adds a shuffle at scale.
+
+    Rows are routed by a hash of their plain columns: deterministic, so a
+    retried task sends every row where it went before, and free of the
+    local sort that makes round-robin routing repeatable.  Identical rows
+    share a task; inputs this small render fast either way.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    hashable = [F.col("`" + f.name.replace("`", "``") + "`") for f in df.schema.fields if isinstance(f.dataType, _HASHABLE)]
+    if not hashable:
+        return df.repartition(cores)
+    return df.repartition(cores, F.xxhash64(*hashable))
 
 
 def select_datasets(data: DataFrame | Mapping[str, Any], select: str | Sequence[str] | bool | None) -> list[tuple[str, DataFrame]]:
