@@ -1,15 +1,20 @@
 """Laws of the renderer over generated rows: standard CSV readers recover
 cells when escaping is off, the document does not depend on partitioning,
-and printf conversions agree with C-style formatting."""
+printf conversions agree with C-style formatting, and doubles print as
+correctly rounded 14-digit text."""
 
 import csv
+import decimal
 import io
+import math
 import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from rowscribe import Dialect, export
 from rowscribe.sinks.text import read_document
 
@@ -114,3 +119,47 @@ def test_computed_python_cell(spark):
     cell = python_cell(lambda pdf: pdf["s"].fillna("").str.upper() + "!", ["s"])
     lines = export(df, extract=["p", cell], position="p").lines.orderBy("position").collect()
     assert [r.line for r in lines] == ["1,AB!\n", "2,!\n"]
+
+
+def reference_float(x):
+    """14 significant digits, correctly rounded, positional for decimal
+    exponents -4..13, else d.dddE+n with at least one decimal."""
+    if math.isnan(x):
+        return "NAN"
+    if math.isinf(x):
+        return "INF" if x > 0 else "-INF"
+    text = "%.14G" % x
+    if "E" not in text:
+        return text
+    mantissa, exp = text.split("E")
+    if "." not in mantissa:
+        mantissa += ".0"
+    e = int(exp)
+    return f"{mantissa}E{'+' if e >= 0 else '-'}{abs(e)}"
+
+
+def exact_tie(x):
+    """True when x's exact decimal value has 15 significant digits ending in 5,
+    a tie that the printer resolves upwards."""
+    if not math.isfinite(x) or x == 0:
+        return False
+    digits = decimal.Decimal(x).normalize().as_tuple().digits
+    return len(digits) == 15 and digits[-1] == 5
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.one_of(
+    st.floats(allow_nan=True, allow_infinity=True),
+    st.integers(min_value=-10**16, max_value=10**16).map(float),
+    st.integers(min_value=-10**6, max_value=10**6).map(lambda i: i / 100),
+), min_size=1, max_size=40))
+def test_float_text_matches_reference(spark, values):
+    from rowscribe.functions.stringify import general_float
+
+    values = [v for v in values if not exact_tie(v)]
+    if not values:
+        return
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = {r.i: r.t for r in df.select("i", general_float(F.col("x")).alias("t")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == reference_float(v), (v, got[i])
