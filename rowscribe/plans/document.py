@@ -229,23 +229,37 @@ _HASHABLE = (
 )
 
 
-def spread(df: DataFrame) -> DataFrame:
+def known_partitions(df: DataFrame) -> int | None:
+    """How many partitions ``df`` has, when that is known without running it.
+
+    Scans, filters and projections have their split count once planned.
+    Under adaptive execution a plan with a shuffle or broadcast fixes its
+    partitions only by running those stages, so asking would run them an
+    extra time; then the answer is None.
+    """
+    if df.isStreaming:
+        return None
+    if df._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        return None
+    return df.rdd.getNumPartitions()
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows over the cluster's cores when the input has fewer splits.
 
     Rendering costs far more than scanning, so an input read as a handful
     of splits (a small file, one row group) would render in a handful of
     tasks.  Large inputs already have more splits than cores and are left
-    alone, so this never adds a shuffle at scale.
+    alone, so this never adds a shuffle at scale; so are inputs whose split
+    count is not known in advance (see :func:`known_partitions`).
 
     Rows are routed by a hash of their plain columns: deterministic, so a
     retried task sends every row where it went before, and free of the
     local sort that makes round-robin routing repeatable.  Identical rows
     share a task; inputs this small render fast either way.
     """
-    if df.isStreaming:
-        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if partitions is None or partitions >= cores:
         return df
     hashable = [F.col("`" + f.name.replace("`", "``") + "`") for f in df.schema.fields if isinstance(f.dataType, _HASHABLE)]
     if not hashable:
@@ -336,8 +350,12 @@ def export(
             df = with_rank(df, list(order_by), name="_rank")
             pos = F.col("_rank")
         else:
-            if parallel:
-                df = spread(df)
+            splits = known_partitions(df)
+            share = max(1, MAX_DATA_PARTITIONS // len(datasets))
+            if not ordered and splits is not None and splits > share:
+                df = df.coalesce(share)
+            elif parallel:
+                df = spread(df, splits)
             p = position.get(name) if isinstance(position, Mapping) else position
             pos = _position_expr(df, p)
         for k in keep:
@@ -362,9 +380,6 @@ def export(
             compiled = compile_extract(safe, extract, strict, top, source_schema)
             body = render(safe, compiled, dialect, key_ref)
         bodies.append(body)
-    if not ordered and not datasets[0][1].isStreaming:
-        share = max(1, MAX_DATA_PARTITIONS // len(bodies))
-        bodies = [b.coalesce(share) if b.rdd.getNumPartitions() > share else b for b in bodies]
     nulls = {k: F.lit(None).cast(keep_types[k]) for k in keep}
     parts = []
     if header is not None:

@@ -139,7 +139,8 @@ def test_many_partitions_merged_below_part_name_width(spark, articles, out_dir,
     from rowscribe.plans import document
 
     monkeypatch.setattr(document, "MAX_DATA_PARTITIONS", 4)
-    doc = export(articles.repartition(11), extract=["id"], header=["id"], footer=["end"])
+    rows = spark.range(0, 1000, 1, 11)
+    doc = export(rows, extract=["id"], header=["id"], footer=["end"])
     doc.write(out_dir + "/doc")
     files = part_files(spark, out_dir + "/doc")
     assert len(files) <= 6
