@@ -36,6 +36,7 @@ from rowscribe.functions.text import apply_eol
 from rowscribe.operators.lines import BODY, render, render_array
 from rowscribe.operators.projection import compile_extract, passthrough_cells, prepare
 from rowscribe.plans.ordering import MAX_RANGE_PARTITIONS, with_rank
+from rowscribe.plans.partitions import known_partitions, spread
 
 SECTION_HINT, SECTION_HEADER, SECTION_DATA, SECTION_FOOTER = 0, 1, 2, 3
 KEY = ("section", "dataset", "position")
@@ -222,51 +223,6 @@ def _edge_lines(
     return render(df, cells, dialect, keep)
 
 
-# Column types a row hash can read.
-_HASHABLE = (
-    T.StringType, T.BinaryType, T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
-    T.FloatType, T.DoubleType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType,
-)
-
-
-def known_partitions(df: DataFrame) -> int | None:
-    """How many partitions ``df`` has, when that is known without running it.
-
-    Scans, filters and projections have their split count once planned.
-    Under adaptive execution a plan with a shuffle or broadcast fixes its
-    partitions only by running those stages, so asking would run them an
-    extra time; then the answer is None.
-    """
-    if df.isStreaming:
-        return None
-    if df._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
-        return None
-    return df.rdd.getNumPartitions()
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer splits.
-
-    Rendering costs far more than scanning, so an input read as a handful
-    of splits (a small file, one row group) would render in a handful of
-    tasks.  Large inputs already have more splits than cores and are left
-    alone, so this never adds a shuffle at scale; so are inputs whose split
-    count is not known in advance (see :func:`known_partitions`).
-
-    Rows are routed by a hash of their plain columns: deterministic, so a
-    retried task sends every row where it went before, and free of the
-    local sort that makes round-robin routing repeatable.  Identical rows
-    share a task; inputs this small render fast either way.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if partitions is None or partitions >= cores:
-        return df
-    hashable = [F.col("`" + f.name.replace("`", "``") + "`") for f in df.schema.fields if isinstance(f.dataType, _HASHABLE)]
-    if not hashable:
-        return df.repartition(cores)
-    return df.repartition(cores, F.xxhash64(*hashable))
-
-
 def select_datasets(data: DataFrame | Mapping[str, Any], select: str | Sequence[str] | bool | None) -> list[tuple[str, DataFrame]]:
     """Pick datasets from a catalog by name, by list (repeats allowed) or all.
 
