@@ -121,7 +121,7 @@ def test_computed_python_cell(spark):
     assert [r.line for r in lines] == ["1,AB!\n", "2,!\n"]
 
 
-def reference_float(x):
+def printf_float_text(x):
     """14 significant digits, correctly rounded, positional for decimal
     exponents -4..13, else d.dddE+n with at least one decimal."""
     if math.isnan(x):
@@ -153,7 +153,7 @@ def exact_tie(x):
     st.integers(min_value=-10**16, max_value=10**16).map(float),
     st.integers(min_value=-10**6, max_value=10**6).map(lambda i: i / 100),
 ), min_size=1, max_size=40))
-def test_float_text_matches_reference(spark, values):
+def test_float_text_matches_printf(spark, values):
     from rowscribe.functions.stringify import general_float
 
     values = [v for v in values if not exact_tie(v)]
@@ -162,4 +162,4 @@ def test_float_text_matches_reference(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
     got = {r.i: r.t for r in df.select("i", general_float(F.col("x")).alias("t")).collect()}
     for i, v in enumerate(values):
-        assert got[i] == reference_float(v), (v, got[i])
+        assert got[i] == printf_float_text(v), (v, got[i])
