@@ -9,26 +9,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Column types a row hash can read.
-_HASHABLE = (
-    T.StringType, T.BinaryType, T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
-    T.FloatType, T.DoubleType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType,
-)
+def _has_exchange(plan) -> bool:
+    """Whether a physical plan shuffles or broadcasts anywhere below it."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or "Exchange" in name:
+        return True
+    children = plan.children()
+    return any(_has_exchange(children.apply(i)) for i in range(children.size()))
 
 
 def known_partitions(df: DataFrame) -> int | None:
-    """How many partitions ``df`` has, when that is known without running it.
+    """How many partitions ``df`` has, when its plan reads them straight from
+    its sources (scans, filters, projections).
 
-    Scans, filters and projections have their split count once planned.
-    Under adaptive execution a plan with a shuffle or broadcast fixes its
-    partitions only by running those stages, so asking would run them an
-    extra time; then the answer is None.
+    Otherwise the answer is None: under adaptive execution a plan with a
+    shuffle or broadcast fixes its partitions only by running those stages,
+    so asking would run them an extra time, and the rows after a shuffle
+    arrive in no fixed order.
     """
     if df.isStreaming:
         return None
-    if df._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+    if _has_exchange(df._jdf.queryExecution().executedPlan()):
         return None
     return df.rdd.getNumPartitions()
 
@@ -42,15 +44,12 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     alone, so this never adds a shuffle at scale; so are inputs whose split
     count is not known in advance (see :func:`known_partitions`).
 
-    Rows are routed by a hash of their plain columns: deterministic, so a
-    retried task sends every row where it went before, and free of the
-    local sort that makes round-robin routing repeatable.  Identical rows
-    share a task; inputs this small render fast either way.
+    Rows are routed by their position in their split, which a source read
+    again gives again, so a retried task sends every row where it went
+    before; repeated rows still spread evenly.  That avoids the local sort
+    with which round-robin routing makes itself repeatable.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if partitions is None or partitions >= cores:
         return df
-    hashable = [F.col("`" + f.name.replace("`", "``") + "`") for f in df.schema.fields if isinstance(f.dataType, _HASHABLE)]
-    if not hashable:
-        return df.repartition(cores)
-    return df.repartition(cores, F.xxhash64(*hashable))
+    return df.repartition(cores, F.monotonically_increasing_id())

@@ -55,3 +55,24 @@ def test_null_keys_bypass_the_association_join(spark, data_dir, capsys):
     assert nested.count() == arts.count()
     text = plan(nested, capsys)
     assert "isnull(author_id" in text.lower() and "isnotnull(author_id" in text.lower()
+
+
+def test_spread_splits_repeated_rows(spark):
+    from pyspark.sql import functions as F
+
+    from rowscribe.plans.partitions import known_partitions, spread
+
+    # made-up rows for the test: one row repeated, read as a single split
+    copies = spark.createDataFrame([(1, "same")] * 800, "a long, b string").coalesce(1)
+    assert known_partitions(copies) == 1
+    counts = [r["count"] for r in spread(copies, 1).groupBy(F.spark_partition_id()).count().collect()]
+    cores = spark.sparkContext.defaultParallelism
+    assert sum(counts) == 800 and len(counts) == cores and max(counts) < 800 * 2 / cores
+
+
+def test_partitions_unknown_after_a_shuffle(spark):
+    from rowscribe.plans.partitions import known_partitions
+
+    df = spark.range(0, 100, 1, 3)
+    assert known_partitions(df) == 3
+    assert known_partitions(df.groupBy((df.id % 7).alias("k")).count()) is None
