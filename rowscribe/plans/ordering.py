@@ -56,12 +56,21 @@ def with_rank(df: DataFrame, order: list[Column | str], name: str = "position",
     Rows equal in every ordering column get distinct consecutive ranks in an
     unspecified order; make the order total (add a key) for stable ranks.
     """
+    from rowscribe.plans.partitions import known_partitions, row_hash
+
     spark = df.sparkSession
     n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGE_PARTITIONS)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    # A last sort column splits rows tied on the order between range
+    # partitions, so a value held by a third of the rows is not one task's
+    # sort: the row's place in its split when the input is read straight
+    # from its source (copies split too), else a hash of the row.
+    tie = F.monotonically_increasing_id() if known_partitions(df) is not None else row_hash(df)
+    keyed = df.withColumn("_tie", tie)
     sorted_rows = (
-        df.repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
+        keyed.repartitionByRange(n, *cols, F.col("_tie"))
+        .sortWithinPartitions(*cols, F.col("_tie"))
+        .drop("_tie")
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     stable = cut_lineage(sorted_rows)

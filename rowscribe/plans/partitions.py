@@ -7,8 +7,21 @@ than cores, which is every input at cluster scale, are left as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Column types a row hash reads.
+_HASHABLE = (
+    T.StringType, T.BinaryType, T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
+    T.FloatType, T.DoubleType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType,
+)
+
+
+def row_hash(df: DataFrame) -> Column:
+    """A hash of the row's plain columns (a constant when it has none)."""
+    cols = [F.col("`" + f.name.replace("`", "``") + "`") for f in df.schema.fields if isinstance(f.dataType, _HASHABLE)]
+    return F.xxhash64(*cols) if cols else F.lit(0).cast("long")
 
 def _has_exchange(plan) -> bool:
     """Whether a physical plan shuffles or broadcasts anywhere below it."""

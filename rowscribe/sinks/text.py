@@ -157,7 +157,9 @@ def write_document(doc: Document, path: str) -> str:
     spark = doc.spark
     t = doc.text()
     if doc.ordered and not doc.ranked:
-        t = _range_sorted(t, [F.col(k) for k in KEY])
+        # The record's hash breaks ties: records sharing a position (repeated
+        # keys) may then be split between range partitions.
+        t = _range_sorted(t, [F.col(k) for k in KEY] + [F.xxhash64(F.col(TEXT))])
     payload, sep, charset = _payload(doc, t)
     writer = payload.select("value").write.mode("overwrite").option("lineSep", sep)
     if charset != "UTF-8":
@@ -203,7 +205,7 @@ def write_partitioned(doc: Document, path: str, by: str) -> str:
         raise ValueError("per-group documents take no header, hint or byte-order mark")
     order = [F.col(by), *[F.col(k) for k in KEY]]
     t = doc.text().where(F.col("section") == 2)
-    t = _range_sorted(t, order)
+    t = _range_sorted(t, order + [F.xxhash64(F.col(TEXT))])
     payload, sep, charset = _payload(doc, t)
     writer = payload.select(by, "value").write.mode("overwrite").partitionBy(by).option("lineSep", sep)
     if charset != "UTF-8":

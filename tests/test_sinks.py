@@ -157,3 +157,36 @@ def test_ordered_write_caps_range_partitions(spark, articles, out_dir, monkeypat
     doc.write(out_dir + "/doc")
     assert len(part_files(spark, out_dir + "/doc")) <= 3
     assert read_document(spark, out_dir + "/doc") == concat_lines(doc).encode("utf-8")
+
+
+def test_hot_position_split_between_range_partitions(spark, out_dir):
+    # made-up rows for the test: a third of all rows share one position
+    rows = [(7, f"hot {i}") for i in range(600)] + [(i, f"cold {i}") for i in range(1200)]
+    df = spark.createDataFrame(rows, "k long, v string").repartition(4)
+    doc = export(df, extract=["k", "v"], position="k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        doc.write(out_dir + "/doc")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = part_files(spark, out_dir + "/doc")
+    data = read_document(spark, out_dir + "/doc").decode()
+    got = data.splitlines()
+    keys = [int(line.split(",")[0]) for line in got]
+    assert keys == sorted(keys) and sorted(got) == sorted(f"{k},\"{v}\"" for k, v in rows)
+    per_file = [spark.read.text(p).where("value LIKE '7,%'").count() for p, _ in files]
+    assert sum(per_file) == 601 and max(per_file) < 600
+
+
+def test_ranked_ties_split_between_range_partitions(spark):
+    from pyspark.sql import functions as F
+
+    # made-up rows for the test: a third of all rows tie on the order key
+    rows = [(7, "same")] * 600 + [(i, f"v{i}") for i in range(1200)]
+    df = spark.createDataFrame(rows, "k long, v string").coalesce(1)
+    from rowscribe.plans.ordering import with_rank
+
+    ranked = with_rank(df, ["k"])
+    assert sorted(r.position for r in ranked.collect()) == list(range(1, 1801))
+    hot = ranked.where("k = 7").groupBy(F.spark_partition_id()).count().collect()
+    assert len(hot) > 1
