@@ -68,6 +68,11 @@ def _write_bytes(spark: SparkSession, p: str, data: bytes) -> None:
         out.close()
 
 
+def _supports_concat(spark: SparkSession, p: str) -> bool:
+    """Whether the file system at ``p`` joins files without copying them."""
+    return _fs(spark, p).getScheme() in ("hdfs", "viewfs")
+
+
 def _concat(spark: SparkSession, sources: list[str], dest: str) -> None:
     jvm = _jvm(spark)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -170,20 +175,46 @@ def write_document(doc: Document, path: str) -> str:
     return path
 
 
+def _join_in_place(spark: SparkSession, parts: list[tuple[str, int]]) -> str | None:
+    """Join the non-empty parts into the first one with the file system's own
+    ``concat`` (HDFS moves blocks, no bytes are copied); the joined file's
+    path, or None where the file system cannot."""
+    full = [p for p, size in parts if size > 0]
+    if not full:
+        return None
+    try:
+        fs = _fs(spark, full[0])
+        if len(full) > 1:
+            srcs = spark.sparkContext._gateway.new_array(_jvm(spark).org.apache.hadoop.fs.Path, len(full) - 1)
+            for i, p in enumerate(full[1:]):
+                srcs[i] = _path(spark, p)
+            fs.concat(_path(spark, full[0]), srcs)
+        return full[0]
+    except Exception:
+        return None
+
+
 def write_single_file(doc: Document, path: str) -> str:
     """Write the document as exactly one file at ``path``.
 
-    The parts are written in parallel to a scratch folder beside the target,
-    then copied in order into a scratch file that one rename moves onto the
-    target, so the target never holds a partial document.
+    The parts are written in parallel to a scratch folder beside the target.
+    Where the file system joins files itself (HDFS), the parts are joined in
+    place; elsewhere they are copied in order into a scratch file.  One
+    rename then moves the result onto the target, so the target never holds
+    a partial document.
     """
     spark = doc.spark
     parts_dir = _sibling(path, "parts")
     tmp_file = _sibling(path, "tmp")
     try:
         write_document(doc, parts_dir)
-        _concat(spark, [p for p, _ in part_files(spark, parts_dir)], tmp_file)
-        _replace(spark, tmp_file, path)
+        parts = part_files(spark, parts_dir)
+        joined = _join_in_place(spark, parts) if _supports_concat(spark, parts_dir) else None
+        if joined is not None:
+            _replace(spark, joined, path)
+        else:
+            _concat(spark, [p for p, _ in parts], tmp_file)
+            _replace(spark, tmp_file, path)
     finally:
         for own in (parts_dir, tmp_file):
             if _fs(spark, own).exists(_path(spark, own)):

@@ -190,3 +190,14 @@ def test_ranked_ties_split_between_range_partitions(spark):
     assert sorted(r.position for r in ranked.collect()) == list(range(1, 1801))
     hot = ranked.where("k = 7").groupBy(F.spark_partition_id()).count().collect()
     assert len(hot) > 1
+
+
+def test_in_place_join_falls_back_where_unsupported(spark, articles, out_dir):
+    from rowscribe.sinks.text import _join_in_place, _supports_concat
+
+    doc = export(articles, extract=["id", "title"], position="id")
+    doc.write(out_dir + "/doc")
+    before = read_document(spark, out_dir + "/doc")
+    assert not _supports_concat(spark, out_dir + "/doc")
+    assert _join_in_place(spark, part_files(spark, out_dir + "/doc")) in (None, part_files(spark, out_dir + "/doc")[0][0])
+    assert read_document(spark, out_dir + "/doc") == before
