@@ -12,9 +12,10 @@ estimate (or, at run time, adaptive execution's measured size) is under the
 broadcast threshold; otherwise it is a sort-merge join whose skewed key
 partitions (one author writing a large share of articles) adaptive
 execution splits.  ``broadcast_rows`` forces a broadcast only after
-counting that the dimension holds at most that many rows.  A fact table
-read as fewer splits than cores is spread first, so that the records the
-join feeds to the export render in parallel.
+counting that the dimension holds at most that many rows.  Keyed fact
+rows read as fewer splits than cores are spread first (after the key
+filter, which so still reaches the scan), so that the records the join
+feeds to the export render in parallel.
 """
 
 from __future__ import annotations
@@ -36,14 +37,14 @@ def nest_one(
     """``fact`` with a struct column ``name`` holding the ``dim`` row whose
     ``dim_key`` equals ``fact_key`` (null when there is none).  ``dim`` must
     be unique on ``dim_key``."""
-    fact = spread(fact, known_partitions(fact))
     packed = dim.select(F.col(dim_key).alias("__dim_key"), F.struct(*[F.col(c) for c in dim.columns]).alias(name))
     struct_type = packed.schema[name].dataType
     if broadcast_rows is not None and dim.limit(broadcast_rows + 1).count() <= broadcast_rows:
         packed = F.broadcast(packed)
     key = F.col(fact_key)
+    keyed = fact.where(key.isNotNull())
     matched = (
-        fact.where(key.isNotNull())
+        spread(keyed, known_partitions(keyed))
         .join(packed, key == F.col("__dim_key"), "left")
         .drop("__dim_key")
     )
