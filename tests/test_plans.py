@@ -76,3 +76,16 @@ def test_partitions_unknown_after_a_shuffle(spark):
     df = spark.range(0, 100, 1, 3)
     assert known_partitions(df) == 3
     assert known_partitions(df.groupBy((df.id % 7).alias("k")).count()) is None
+
+
+def test_partitions_unknown_after_a_shuffle_without_adaptive_execution(spark):
+    from rowscribe.plans.partitions import known_partitions
+
+    df = spark.range(0, 100, 1, 3)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert known_partitions(df.where("id > 5")) == 3
+        assert known_partitions(df.groupBy((df.id % 7).alias("k")).count()) is None
+        assert known_partitions(df.join(df.withColumnRenamed("id", "j"), F.col("id") == F.col("j"))) is None
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
