@@ -62,7 +62,7 @@ class Network:
         return np.concatenate(best, 1) + self.shift
 
     def prepare(self) -> Network:
-        join = lambda a, b: (a[:, None] + b[None]).reshape(65536, -1)
+        join = lambda a, b: (a[:, None] + b[None]).reshape(65536, -1)
         self._pairs = {w: [join(t[j], t[j + 1]) for j in range(0, w - 1, 2)] for w, t in self.filters.items()}
         return self
 

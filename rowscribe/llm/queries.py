@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowscribe.llm import languages, mixture, passages, simhash, tokens
+from rowscribe.llm import imatch, languages, licences, mixture, neighbours, passages, simhash, tokens, toxicity, vectors, wrappers
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +28,66 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return tokens.round_trip(table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
 
 
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements of every document, with the places of the most common ones."""
+    found = licences.scan(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    base = F.array(*{t.label: F.lit(t.label) for t in licences.BASE}.values())
+    found = found.withColumn("base", F.filter("found", lambda x: F.array_contains(base, x.label)))
+    names = lambda c: F.array_join(F.array_sort(F.array_distinct(F.transform(c, lambda x: x.label))), ",")
+    starts = F.transform("base", lambda x: x.start)
+    return found.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        names("base").alias("base_labels"), names("found").alias("labels"), "score",
+    )
+
+
+def toxic_documents(spark: SparkSession, folder: str, sample: int = 8000) -> DataFrame:
+    """Toxicity of every document, learned from at most ``sample`` of the labelled ones in four of five folds."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where("doc_id is not null and toxic is not null")
+    known = labels.where(part("doc_id", 5) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    machine = toxicity.fit(docs.join(F.broadcast(known), "doc_id"))
+    scored = toxicity.score(docs, machine)
+    held_out = F.coalesce(part("doc_id", 5) == 0, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors that point nearly the same way."""
+    return vectors.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.extract(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def edited_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How well fingerprints tell a document whose second half was replaced from another document."""
+    docs = table(spark, folder, "documents")
+    lexicon = spark.sparkContext.broadcast(imatch.lexicon(docs))
+
+    def compare(texts: list[str]) -> pa.RecordBatch:
+        pairs = list(zip(texts, texts[1:], strict=False))
+        edited = [a[: len(a) - len(a) // 2] + b[: len(a) // 2] for a, b in pairs]
+        own = imatch.fingerprints(pa.array(texts, pa.string()), lexicon.value)
+        other = imatch.fingerprints(pa.array(edited, pa.string()), lexicon.value)
+        columns = {
+            "n_chars": np.array([len(a) for a, _ in pairs], np.int64),
+            "edited_sha256": [hashlib.sha256(e.encode()).hexdigest() for e in edited],
+            "fingerprint": imatch.to_text(own[:-1]),
+            "edited_fingerprint": imatch.to_text(other),
+            "near_edited": imatch.likeness(own[:-1], other),
+            "near_next": imatch.likeness(own[:-1], own[1:]),
+        }
+        return pa.RecordBatch.from_pydict(columns)
+
+    schema = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return neighbours.with_next(docs, "doc_id", "text", compare, schema)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     docs = table(spark, folder, "documents")
