@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 #: Words of the shortest passage, and of the pieces that choose its reference block.
 WINDOW, ANCHOR = 13, 5
 #: Words that are factored against each other in one task before anything is sent.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 _STEP = 0x9E3779B97F4A7C15 | 1
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -86,12 +86,13 @@ def _factor_block(texts: list[tuple[int, int, bytes]], parts: int) -> Iterator[d
     a passage that many documents have arrives once from each task.
     """
     digest = xxhash.xxh64_intdigest
-    words = [[digest(w) for w in text.split()] for _, _, text in texts]
+    words = [np.fromiter(map(digest, text.split()), np.uint64) for _, _, text in texts]
     counts = np.array([len(w) for w in words])
     long = counts >= WINDOW
     if not long.any():
         return
-    flat = np.fromiter((h for w in words if len(w) >= WINDOW for h in w), np.uint64, int(counts[long].sum()))
+    flat = np.concatenate([w for w in words if len(w) >= WINDOW])
+    del words
     counts = counts[long]
     n = len(flat)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(flat * _powers(n, _STEP), dtype=np.uint64)])
