@@ -37,10 +37,11 @@ class Machine:
         return self.bias + np.bincount(row, self.weights[bucket], rows) + pairs / 2, sums
 
 
-def train(texts: list[np.ndarray], toxic: np.ndarray, passes: int = 8, batch: int = 128, seed: int = 3) -> Machine:
+def train(texts: list[np.ndarray], toxic: np.ndarray, passes: int = 10, batch: int = 128, seed: int = 3) -> Machine:
     """Fits a machine to the buckets of labelled texts by Adagrad on the log loss.
 
-    Terms in fewer than five of the texts have no say.
+    Terms in fewer than five of the texts have no say, and weights that don't
+    earn their keep go to 0, so that a long text isn't judged by its length.
     """
     rng = np.random.default_rng(seed)
     common = np.bincount(np.concatenate(texts), minlength=BUCKETS) >= min(5, len(texts))
@@ -59,19 +60,21 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, passes: int = 8, batch: in
             off = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic[some]) / len(some)
             net.bias -= 0.1 * off.sum()
             distinct, at = np.unique(bucket, return_inverse=True)
-            slope = np.bincount(at, off[row], len(distinct)) + 1e-5 * net.weights[distinct]
+            slope = np.bincount(at, off[row], len(distinct))
             each = off[row, None] * (sums[row] - net.factors[bucket])
             turn = np.stack([np.bincount(at, each[:, k], len(distinct)) for k in range(FACTORS)], 1)
             turn += 1e-4 * net.factors[distinct]
             seen_w[distinct] += slope**2
             seen_v[distinct] += turn**2
-            net.weights[distinct] -= 0.1 * slope / np.sqrt(seen_w[distinct])
+            pace = 0.4 / np.sqrt(seen_w[distinct])
+            moved = net.weights[distinct] - pace * slope
+            net.weights[distinct] = np.sign(moved) * np.maximum(np.abs(moved) - 4e-4 * pace, 0)
             net.factors[distinct] -= 0.01 * turn / np.sqrt(seen_v[distinct])
     return net
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    row, term = distinct_terms(texts)
+    row, term = distinct_terms(texts, beginnings=(5, 7))
     return row, (term % np.uint64(BUCKETS)).astype(np.int64)
 
 
