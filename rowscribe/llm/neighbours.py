@@ -28,8 +28,9 @@ def with_next(
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63)))
     rows = docs.select(place.alias("place"), F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    shares = F.array(*(F.lit(i / parts) for i in range(1, parts + 1)))
-    least, quantiles = rows.agg(F.min("place"), F.percentile_approx("place", shares, 100 * parts)).first()
+    ranges = 8 * parts  # several for each task, so that tasks get about as much
+    shares = F.array(*(F.lit(i / ranges) for i in range(1, ranges + 1)))
+    least, quantiles = rows.agg(F.min("place"), F.percentile_approx("place", shares, 20 * ranges)).first()
     cuts = np.unique(np.array([least or 0, *(quantiles or ())], np.int64))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,8 +25,8 @@ def distinct_terms(
     every = np.unique(np.concatenate(hashes))
     row = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))
     at = codes.indices.to_numpy()
-    pairs = np.unique(row * max(len(known), 1) + at)  # before terms that share a beginning meet
-    row, at = np.divmod(pairs, max(len(known), 1))
+    if beginnings:
+        row, at = np.divmod(np.unique(row * max(len(known), 1) + at), max(len(known), 1))
     pairs = np.unique(np.concatenate([row * len(every) + np.searchsorted(every, h)[at] for h in hashes]))
     row, term = np.divmod(pairs, max(len(every), 1))
     term = every[term]
