@@ -57,8 +57,9 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the table ``documents``; each one's result is kept in the shared checkpoint folder."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    own = f"{base.rstrip('/')}/corpus-{uuid.uuid4().hex}"
     for i, (_, stage) in enumerate(STAGES):
-        path = f"{base.rstrip('/')}/corpus-{uuid.uuid4().hex}/{i}"
+        path = f"{own}/{i}"
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 #: Text that is held at once, in bytes; a longer text makes a slice of its own.
 SLICE = 32 << 20
@@ -32,7 +32,7 @@ def add_columns(
     kept = [c for c in df.columns if c.lower() not in names]
     schema = StructType([df.schema[c] for c in kept])
     for name, kind in columns.items():
-        schema = schema.add(name, kind)
+        schema = schema.add(name, DataType.fromDDL(kind))
     # the source goes first under a name of its own, so it may be replaced too
     rows = df.select(df[source].alias("__source"), *(df[c] for c in kept))
 
