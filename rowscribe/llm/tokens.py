@@ -180,7 +180,7 @@ class Transducer:
         after = np.concatenate([[0], np.cumsum(sizes[codes])])
         # each occurrence copies its unit's ids: a run that starts at the unit's place in flat
         shift = (np.cumsum(sizes) - sizes)[codes] - after[:-1]
-        every = flat[np.arange(after[-1]) + np.repeat(shift, sizes[codes])]
+        every = flat[np.arange(after[-1], dtype=np.int32) + np.repeat(shift.astype(np.int32), sizes[codes])]
         return [every[a:b] for a, b in zip(after[ends[:-1]], after[ends[1:]], strict=True)]
 
 
