@@ -27,17 +27,10 @@ LF = "\n"
 CR = "\r"
 
 
-def java_regex_literal(text: str) -> str:
-    return "".join(ch if ch.isalnum() else "\\" + ch for ch in text)
-
-
-def java_replacement_literal(text: str) -> str:
-    return text.replace("\\", "\\\\").replace("$", "\\$")
-
-
 def normalise_newlines(c: Column, newline: str = LF) -> Column:
     """Replace each CRLF, lone CR and lone LF by ``newline`` (each break once)."""
-    unified = F.when(c.contains(CR), F.regexp_replace(c, "\r\n?", "\n")).otherwise(c)
+    plain = F.replace(F.replace(c, F.lit(CR + LF), F.lit(LF)), F.lit(CR), F.lit(LF))
+    unified = F.when(c.contains(CR), plain).otherwise(c)
     if newline == LF:
         return unified
     return F.replace(unified, F.lit(LF), F.lit(newline))
@@ -63,8 +56,8 @@ def double_enclosures(c: Column, enclosure: str, escape: str | None) -> Column:
     elif escape == enclosure:
         return c
     else:
-        pattern = f"(?<!{java_regex_literal(escape)}){java_regex_literal(enclosure)}"
-        doubled = F.regexp_replace(c, pattern, java_replacement_literal(enclosure * 2))
+        every = F.replace(c, F.lit(enclosure), F.lit(enclosure * 2))
+        doubled = F.replace(every, F.lit(escape + enclosure * 2), F.lit(escape + enclosure))
     return F.when(c.contains(enclosure), doubled).otherwise(c)
 
 

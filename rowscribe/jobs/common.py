@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowscribe.plans.document import KEY, Document
 from rowscribe.sources.tables import read_table
@@ -43,7 +42,3 @@ def rejections(spark: SparkSession, names: list[str], column: str = "name") -> D
     rows = [(n, True, i) for i, n in enumerate(names)]
     df = spark.createDataFrame(rows, f"{column} string, rejected boolean, _order int")
     return df.orderBy("_order").drop("_order")
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

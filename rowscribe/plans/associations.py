@@ -5,17 +5,12 @@ and its author), reached by dotted paths such as ``author.name``.  In Spark
 that is a left join of the fact table to a dimension unique on its key,
 with the dimension's columns packed into one struct column.
 
-Scale notes.  Rows whose key is null can never match, so they bypass the
-join instead of all hashing into one shuffle partition.  The join itself is
-planned by Spark: the dimension is broadcast only when Spark's size
-estimate (or, at run time, adaptive execution's measured size) is under the
-broadcast threshold; otherwise it is a sort-merge join whose skewed key
-partitions (one author writing a large share of articles) adaptive
-execution splits.  ``broadcast_rows`` forces a broadcast only after
-counting that the dimension holds at most that many rows.  Keyed fact
-rows read as fewer splits than cores are spread first (after the key
-filter, which so still reaches the scan), so that the records the join
-feeds to the export render in parallel.
+Scale notes.  The fact table is read once.  Rows whose key is null can never
+match; each gets a join key of its own, so they spread over all tasks
+instead of meeting in one.  Spark plans the join: it broadcasts the dimension
+only when its size is under the broadcast threshold, and adaptive execution
+splits the partitions of skewed keys (one author writing a large share of
+the articles).
 """
 
 from __future__ import annotations
@@ -23,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowscribe.plans.partitions import known_partitions, spread
+from rowscribe.plans.partitions import row_hash
 
 
 def nest_one(
@@ -32,21 +27,15 @@ def nest_one(
     fact_key: str,
     dim_key: str,
     name: str,
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """``fact`` with a struct column ``name`` holding the ``dim`` row whose
     ``dim_key`` equals ``fact_key`` (null when there is none).  ``dim`` must
     be unique on ``dim_key``."""
-    packed = dim.select(F.col(dim_key).alias("__dim_key"), F.struct(*[F.col(c) for c in dim.columns]).alias(name))
-    struct_type = packed.schema[name].dataType
-    if broadcast_rows is not None and dim.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        packed = F.broadcast(packed)
-    key = F.col(fact_key)
-    keyed = fact.where(key.isNotNull())
-    matched = (
-        spread(keyed, known_partitions(keyed))
-        .join(packed, key == F.col("__dim_key"), "left")
-        .drop("__dim_key")
+    packed = dim.where(F.col(dim_key).isNotNull()).select(
+        F.struct(F.col(dim_key).alias("key"), F.lit(0).cast("long").alias("apart")).alias("__dim_key"),
+        F.struct(*[F.col(c) for c in dim.columns]).alias(name),
     )
-    unmatched = fact.where(key.isNull()).withColumn(name, F.lit(None).cast(struct_type))
-    return matched.unionByName(unmatched)
+    key = F.col(fact_key)
+    apart = F.when(key.isNull(), row_hash(fact)).otherwise(F.lit(0).cast("long"))
+    own = F.struct(key.cast(dim.schema[dim_key].dataType).alias("key"), apart.alias("apart"))
+    return fact.join(packed, own == F.col("__dim_key"), "left").drop("__dim_key")

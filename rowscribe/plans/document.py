@@ -21,6 +21,7 @@ everything, the hint comes first after it.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -35,16 +36,12 @@ from rowscribe.functions import charsets as cs
 from rowscribe.functions.text import apply_eol
 from rowscribe.operators.lines import BODY, render, render_array
 from rowscribe.operators.projection import compile_extract, passthrough_cells, prepare
-from rowscribe.plans.ordering import MAX_RANGE_PARTITIONS, with_rank
-from rowscribe.plans.partitions import known_partitions, spread
+from rowscribe.plans.ordering import with_rank
+from rowscribe.plans.partitions import in_tasks
 
 SECTION_HINT, SECTION_HEADER, SECTION_DATA, SECTION_FOOTER = 0, 1, 2, 3
 KEY = ("section", "dataset", "position")
 TEXT = "_text"
-# Spark numbers part files with five digits (part-00000, ...), so their name
-# order is their partition order only below 100000 partitions.  Unordered
-# data beyond this many input partitions are merged into fewer tasks.
-MAX_DATA_PARTITIONS = MAX_RANGE_PARTITIONS
 
 Position = str | Column | Callable[[DataFrame], Column] | None
 
@@ -98,13 +95,14 @@ class Document:
 
     @property
     def separate_bom(self) -> bool:
-        """True when the mark is written as its own leading file: the data are
-        unordered and no hint or header comes first."""
+        """True when files get the mark as their own first file: no hint or
+        header comes first that it could be written with."""
         d = self.dialect
-        return d.writes_bom and not self.raw and d.hint is None and not self.has_header and not self.ordered
+        return d.writes_bom and not self.raw and d.hint is None and not self.has_header
 
-    def text(self) -> DataFrame:
-        """Records without terminators (column ``_text``), mark and hint included."""
+    def text(self, mark: bool = True) -> DataFrame:
+        """Records without terminators (column ``_text``), hint included, and
+        with ``mark`` the byte-order mark too."""
         d = self.dialect
         body = self._filtered_body()
         cols = [*KEY, *self.keep]
@@ -122,7 +120,7 @@ class Document:
         for p in parts[1:]:
             doc = doc.unionByName(p)
         text = F.col(BODY)
-        if d.writes_bom and not self.raw:
+        if mark and d.writes_bom and not self.raw:
             target = None
             if hint is not None:
                 target = F.col("section") == SECTION_HINT
@@ -208,6 +206,14 @@ def encode_text(df: DataFrame, text: Column, alias: str, dialect: Dialect, drop:
         return df.select(*cols, F.encode(text, charset).alias(alias))
 
 
+def source_charset(spark: SparkSession, dialect: Dialect) -> contextlib.AbstractContextManager:
+    """Where binary cells are decoded: allows every supported source charset;
+    bytes that are invalid in it fail the job."""
+    if cs.needs_java_charsets(dialect.data_encoding):
+        return cs.java_charsets(spark, replace_errors=False)
+    return contextlib.nullcontext()
+
+
 def literal_row(spark: SparkSession, cells: Sequence[Any]) -> DataFrame:
     """A one-row, one-partition frame holding literal cells in order."""
     return spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(f"_h{i}") for i, v in enumerate(cells)])
@@ -266,7 +272,7 @@ def export(
     keep: Sequence[str] = (),
     cells: str | None = None,
     strict: bool = False,
-    parallel: bool = True,
+    tasks: int | None = None,
 ) -> Document:
     """Plan the export of one or more datasets as one delimited document.
 
@@ -286,8 +292,8 @@ def export(
     cells     name of an array column holding positional cells (rows of any
               width; rows with no cells are skipped)
     strict    fail on paths that name no column or struct field
-    parallel  spread under-partitioned inputs over all cores before
-              rendering (see :func:`spread`)
+    tasks     deal each dataset to this many tasks before rendering it; None
+              renders it as it is read (see :func:`in_tasks`)
 
     Options, names, charsets and paths are all checked here, before any job
     runs, so a bad export writes nothing.
@@ -306,12 +312,7 @@ def export(
             df = with_rank(df, list(order_by), name="_rank")
             pos = F.col("_rank")
         else:
-            splits = known_partitions(df)
-            share = max(1, MAX_DATA_PARTITIONS // len(datasets))
-            if not ordered and splits is not None and splits > share:
-                df = df.coalesce(share)
-            elif parallel:
-                df = spread(df, splits)
+            df = in_tasks(df, tasks)
             p = position.get(name) if isinstance(position, Mapping) else position
             pos = _position_expr(df, p)
         for k in keep:
@@ -327,14 +328,17 @@ def export(
         key_ref = {k: F.col(f"__k{i}") for i, k in enumerate(key)}
         single_array = extract is None and len(df.columns) == 1 and isinstance(df.schema[0].dataType, T.ArrayType)
         if cells is not None or single_array:
-            body = render_array(keyed, cells or df.columns[0], dialect, key_ref)
+            with source_charset(spark, dialect):
+                body = render_array(keyed, cells or df.columns[0], dialect, key_ref)
         elif extract is None:
             skip = ["_rank"] if order_by is not None else []
-            body = render(keyed, passthrough_cells(df, skip), dialect, key_ref)
+            with source_charset(spark, dialect):
+                body = render(keyed, passthrough_cells(df, skip), dialect, key_ref)
         else:
             safe, top = prepare(keyed)
             compiled = compile_extract(safe, extract, strict, top, source_schema)
-            body = render(safe, compiled, dialect, key_ref)
+            with source_charset(spark, dialect):
+                body = render(safe, compiled, dialect, key_ref)
         bodies.append(body)
     nulls = {k: F.lit(None).cast(keep_types[k]) for k in keep}
     parts = []

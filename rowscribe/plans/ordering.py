@@ -18,9 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _LOW_BITS = 33
-# At most this many range partitions, so that documents written partition by
-# partition keep part-file names (five-digit numbers) in document order.
-MAX_RANGE_PARTITIONS = 99_000
+# Part files are numbered with five digits; their names keep document order
+# only up to this many.
+MAX_ORDERED_PARTITIONS = 100_000
+
+
+def range_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, refused if part-file names
+    could not keep that many in order."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n > MAX_ORDERED_PARTITIONS:
+        raise ValueError(f"ordered documents take at most {MAX_ORDERED_PARTITIONS} shuffle partitions, not {n}")
+    return n
 
 
 def shared_scratch(spark: SparkSession, purpose: str) -> str:
@@ -59,7 +68,7 @@ def with_rank(df: DataFrame, order: list[Column | str], name: str = "position",
     from rowscribe.plans.partitions import known_partitions, row_hash
 
     spark = df.sparkSession
-    n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGE_PARTITIONS)
+    n = partitions or range_partitions(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     # A last sort column splits rows tied on the order between range
     # partitions, so a value held by a third of the rows is not one task's

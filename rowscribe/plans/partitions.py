@@ -1,9 +1,4 @@
-"""How many tasks an input is rendered in.
-
-Rendering a record costs far more than reading it, so an input read as a
-handful of splits is spread over the cores first; inputs with more splits
-than cores, which is every input at cluster scale, are left as they are.
-"""
+"""How many tasks an input is rendered in, and what is known about its splits."""
 
 from __future__ import annotations
 
@@ -48,21 +43,12 @@ def known_partitions(df: DataFrame) -> int | None:
     return df.rdd.getNumPartitions()
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer splits.
-
-    Rendering costs far more than scanning, so an input read as a handful
-    of splits (a small file, one row group) would render in a handful of
-    tasks.  Large inputs already have more splits than cores and are left
-    alone, so this never adds a shuffle at scale; so are inputs whose split
-    count is not known in advance (see :func:`known_partitions`).
+def in_tasks(df: DataFrame, tasks: int | None = None) -> DataFrame:
+    """``df`` dealt to ``tasks`` tasks, or as it is read when that is None.
 
-    Rows are routed by their position in their split, which a source read
-    again gives again, so a retried task sends every row where it went
-    before; repeated rows still spread evenly.  That avoids the local sort
-    with which round-robin routing makes itself repeatable.
+    Rendering costs more than reading, so dealing out a table of a few large
+    row groups can pay; it shuffles the whole table.  The session setting
+    ``rowscribe.tasks`` gives the number for exports that name none.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if partitions is None or partitions >= cores:
-        return df
-    return df.repartition(cores, F.monotonically_increasing_id())
+    tasks = tasks or df.sparkSession.conf.get("rowscribe.tasks", None)
+    return df.repartition(int(tasks), F.monotonically_increasing_id()) if tasks and not df.isStreaming else df

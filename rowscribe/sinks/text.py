@@ -5,9 +5,9 @@ A document folder holds part files whose concatenation in name order is the
 document.  Ordered documents are range-sorted by (section, dataset,
 position), so part files come out in document order with no single-task
 step; documents numbered by rank are already range-sorted and are written
-as they lie.  Unordered documents keep their partitions as they are: hint and
-header come from one-partition frames unioned first, the footer last, and
-Spark numbers part files in partition order.
+as they lie.  Unordered documents keep their partitions as they are, in any
+number; hint and header are written as a file that sorts first and the footer
+as one that sorts last.
 
 Each record is written with Spark's text sink.  For charsets other than
 UTF-8 the record is encoded first and its bytes handed to the sink
@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 from rowscribe.errors import DialectError, UnmappableError
 from rowscribe.functions import charsets as cs
-from rowscribe.plans.document import KEY, MAX_DATA_PARTITIONS, TEXT, Document
+from rowscribe.plans.document import KEY, SECTION_DATA, TEXT, Document
+from rowscribe.plans.ordering import range_partitions
 
-BOM_FILE = "part-0-bom"
+#: Files that come before and after Spark's own in name order.
+BOM_FILE, HEAD_FILE, END_FILE = "part-0-bom", "part-0-head", "part-z-end"
 
 
 # -- Hadoop file system access -------------------------------------------
@@ -145,13 +147,9 @@ def _bom_bytes(doc: Document) -> bytes:
 
 
 def _range_sorted(t: DataFrame, order: list[Column]) -> DataFrame:
-    """``t`` range-partitioned and sorted by ``order``, in at most
-    ``MAX_DATA_PARTITIONS`` partitions so that part-file names keep document
-    order."""
-    n = int(t.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if n <= MAX_DATA_PARTITIONS:
-        return t.orderBy(*order)
-    return t.repartitionByRange(MAX_DATA_PARTITIONS, *order).sortWithinPartitions(*order)
+    """``t`` range-partitioned and sorted by ``order``."""
+    range_partitions(t.sparkSession)
+    return t.orderBy(*order)
 
 
 # -- writers -------------------------------------------------------------
@@ -160,7 +158,12 @@ def _range_sorted(t: DataFrame, order: list[Column]) -> DataFrame:
 def write_document(doc: Document, path: str) -> str:
     """Write the document as a folder of text files; returns ``path``."""
     spark = doc.spark
-    t = doc.text()
+    t = doc.text(mark=not doc.separate_bom)
+    edges = []
+    if not doc.ordered:
+        t = t.where(F.col("section") == SECTION_DATA)
+        # at most a hint, a header and a footer
+        edges = _run(lambda: doc.encoded.where(F.col("section") != SECTION_DATA).orderBy("section").collect(), doc)
     if doc.ordered and not doc.ranked:
         # The record's hash breaks ties: records sharing a position (repeated
         # keys) may then be split between range partitions.
@@ -172,6 +175,9 @@ def write_document(doc: Document, path: str) -> str:
     _run(lambda: writer.text(path), doc)
     if doc.separate_bom and any(size for _, size in part_files(spark, path)):
         _write_bytes(spark, f"{path.rstrip('/')}/{BOM_FILE}", _bom_bytes(doc))
+    for name, own in ((HEAD_FILE, [r for r in edges if r.section < SECTION_DATA]), (END_FILE, [r for r in edges if r.section > SECTION_DATA])):
+        if own:
+            _write_bytes(spark, f"{path.rstrip('/')}/{name}", b"".join(bytes(r.data) for r in own))
     return path
 
 
@@ -261,14 +267,26 @@ def document_size(spark: SparkSession, path: str) -> int:
 
 
 def same_document(spark: SparkSession, a: str, b: str) -> bool:
-    """Whether two document folders hold the same bytes, file by file in name
-    order, compared by content hash in a Spark job."""
-    def hashed(path: str) -> DataFrame:
-        files = spark.read.format("binaryFile").load(path).select(
-            F.regexp_extract("path", r"([^/]*)$", 1).alias("name"), F.sha2("content", 256).alias("digest")
+    """Whether two document folders hold the same text, wherever it is cut into files.
+
+    Compares the number of physical lines and sums of their hashes, plain and
+    weighted by line number, so lines in another order differ too.
+    """
+
+    def signature(path: str) -> tuple:
+        rows = spark.read.option("lineSep", "\n").text(path).select(
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("at"),
+            F.pmod(F.xxhash64("value"), F.lit(1 << 31)).cast("decimal(38,0)").alias("hash"),
+        )
+        parts = rows.groupBy("file", "block").agg(
+            F.count("*").alias("n"), F.min("at").alias("first"), F.sum("hash").alias("plain"),
+            F.sum(F.col("hash") * F.col("at").bitwiseAND(F.lit((1 << 33) - 1)).cast("decimal(20,0)")).alias("weighted"),
         )
-        return files.select(F.row_number().over(Window.orderBy("name")).alias("n"), "digest")
+        before = F.coalesce(F.sum("n").over(Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        shift = (before - F.col("first").bitwiseAND(F.lit((1 << 33) - 1))).cast("decimal(20,0)")
+        placed = parts.select("n", "plain", (F.col("weighted") + F.col("plain") * shift).alias("weighted"))
+        return tuple(placed.agg(F.sum("n"), F.sum("plain"), F.sum("weighted")).first())
 
-    left, right = hashed(a).alias("l"), hashed(b).alias("r")
-    joined = left.join(right, "n", "full_outer")
-    return joined.where(~F.col("l.digest").eqNullSafe(F.col("r.digest"))).isEmpty()
+    return document_size(spark, a) == document_size(spark, b) and signature(a) == signature(b)

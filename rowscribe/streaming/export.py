@@ -40,7 +40,6 @@ def start_export(
     cells: str | None = None,
     record_index: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start exporting ``stream``; returns the running query."""
@@ -89,8 +88,15 @@ def encode_records(records: DataFrame, dialect: Dialect) -> DataFrame:
 def stream_source(
     spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int | None = None, name_glob: str | None = None
 ) -> DataFrame:
-    """Parquet files arriving in ``folder``, read as a stream; ``name_glob``
-    limits which file names count."""
+    """Parquet files arriving in ``folder``, read as a stream.
+
+    ``name_glob`` limits which file names count; a table of that name that is a
+    folder of files is read whole.
+    """
+    if name_glob:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name_glob}")
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(path):
+            folder, name_glob = f"{folder}/{name_glob}", None
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

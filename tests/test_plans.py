@@ -18,7 +18,7 @@ def plan(df, capsys):
 
 def test_rendering_is_jvm_only_and_unshuffled(spark, data_dir, capsys):
     arts = read_table(spark, os.path.join(data_dir, "sf0.01"), "articles")
-    doc = export(arts, extract=["id", "created", "rating", "featured", "title"], position="id", parallel=False)
+    doc = export(arts, extract=["id", "created", "rating", "featured", "title"], position="id")
     text = plan(doc.lines, capsys)
     assert "Exchange" not in text
     assert "EvalPython" not in text and "ArrowEval" not in text
@@ -27,7 +27,7 @@ def test_rendering_is_jvm_only_and_unshuffled(spark, data_dir, capsys):
 
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark, data_dir, capsys):
     arts = read_table(spark, os.path.join(data_dir, "sf0.01"), "articles").where(F.col("views") > 100)
-    doc = export(arts, extract=["id", "title"], position="id", parallel=False)
+    doc = export(arts, extract=["id", "title"], position="id")
     text = plan(doc.lines, capsys)
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")][0]
     assert "title" in read and "id" in read and "body" not in read and "rating" not in read
@@ -36,15 +36,15 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, data_dir, caps
 
 def test_nested_paths_prune_struct_fields(spark, data_dir, capsys):
     recs = read_table(spark, os.path.join(data_dir, "sf0.01"), "user_records")
-    doc = export(recs, extract=["account.username"], keep=["rec_id"], parallel=False)
+    doc = export(recs, extract=["account.username"], keep=["rec_id"])
     read = [line for line in plan(doc.lines, capsys).splitlines() if line.startswith("ReadSchema")][0]
     assert "username" in read and "created" not in read and "tags" not in read and "extra" not in read
 
 
-def test_small_inputs_are_spread_over_cores(spark, data_dir, capsys):
+def test_inputs_are_dealt_out_only_on_request(spark, data_dir, capsys):
     arts = read_table(spark, os.path.join(data_dir, "sf0.01"), "articles")
-    doc = export(arts, extract=["id"], position="id")
-    assert doc.lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert "Exchange" not in plan(export(arts, extract=["id"]).lines, capsys)
+    assert export(arts, extract=["id"], tasks=5).lines.rdd.getNumPartitions() == 5
 
 
 def test_null_keys_bypass_the_association_join(spark, data_dir, capsys):
@@ -53,21 +53,9 @@ def test_null_keys_bypass_the_association_join(spark, data_dir, capsys):
     authors = read_table(spark, folder, "authors").select("id", "name")
     nested = nest_one(arts, authors, "author_id", "id", "author")
     assert nested.count() == arts.count()
-    text = plan(nested, capsys)
-    assert "isnull(author_id" in text.lower() and "isnotnull(author_id" in text.lower()
-
-
-def test_spread_splits_repeated_rows(spark):
-    from pyspark.sql import functions as F
-
-    from rowscribe.plans.partitions import known_partitions, spread
-
-    # made-up rows for the test: one row repeated, read as a single split
-    copies = spark.createDataFrame([(1, "same")] * 800, "a long, b string").coalesce(1)
-    assert known_partitions(copies) == 1
-    counts = [r["count"] for r in spread(copies, 1).groupBy(F.spark_partition_id()).count().collect()]
-    cores = spark.sparkContext.defaultParallelism
-    assert sum(counts) == 800 and len(counts) == cores and max(counts) < 800 * 2 / cores
+    assert plan(nested, capsys).count("ReadSchema") <= 4  # each table once, in the tree and in its details
+    assert nested.where("author_id is null and author is not null").isEmpty()
+    assert nested.where("author.id != author_id").isEmpty() and not nested.where("author is not null").isEmpty()
 
 
 def test_partitions_unknown_after_a_shuffle(spark):

@@ -110,9 +110,9 @@ def data_lines_by_row(data, expected):
     return out
 
 
-def test_spread_keeps_results(spark, articles):
+def test_dealing_out_keeps_results(spark, articles):
     a = export(articles, extract=["id", "title"], position="id").lines
-    b = export(articles, extract=["id", "title"], position="id", parallel=False).lines
+    b = export(articles, extract=["id", "title"], position="id", tasks=5).lines
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
@@ -135,28 +135,49 @@ def test_ranked_positions_follow_the_order(spark, articles):
     assert got == want
 
 
-def test_many_partitions_merged_below_part_name_width(spark, articles, out_dir, monkeypatch):
-    from rowscribe.plans import document
-
-    monkeypatch.setattr(document, "MAX_DATA_PARTITIONS", 4)
+def test_unordered_document_has_header_first_and_footer_last(spark, out_dir):
     rows = spark.range(0, 1000, 1, 11)
-    doc = export(rows, extract=["id"], header=["id"], footer=["end"])
+    doc = export(rows, extract=["id"], header=["id"], footer=["end"], dialect=Dialect(bom=True))
     doc.write(out_dir + "/doc")
-    files = part_files(spark, out_dir + "/doc")
-    assert len(files) <= 6
     data = read_document(spark, out_dir + "/doc").decode()
-    assert data.startswith("id\n") and data.endswith("end\n")
-    assert sorted(data.split("\n")[1:-2]) == sorted(r.line[:-1] for r in doc.lines.where("section = 2").collect())
+    assert data.startswith("\ufeffid\n") and data.endswith("\nend\n") and data.count("\ufeff") == 1
+    assert sorted(map(int, data.split("\n")[1:-2])) == list(range(1000))
+
 
+def test_ordered_documents_refuse_more_files_than_names_can_order(spark, articles, out_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 100_001)
+    try:
+        with pytest.raises(ValueError, match="100000"):
+            export(articles, extract=["id"], position="id").write(out_dir + "/doc")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
-def test_ordered_write_caps_range_partitions(spark, articles, out_dir, monkeypatch):
-    from rowscribe.sinks import text
 
-    monkeypatch.setattr(text, "MAX_DATA_PARTITIONS", 3)
-    doc = export(articles.repartition(7), extract=["id", "title"], header=["id", "title"], position="id")
-    doc.write(out_dir + "/doc")
-    assert len(part_files(spark, out_dir + "/doc")) <= 3
-    assert read_document(spark, out_dir + "/doc") == concat_lines(doc).encode("utf-8")
+def test_one_mark_for_records_that_share_the_first_position(spark, out_dir):
+    # made-up rows for the test: identical records at the lowest position
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "c")], "k long, v string")
+    export(rows, extract=["v"], position="k", dialect=Dialect(bom=True)).write(out_dir + "/doc")
+    data = read_document(spark, out_dir + "/doc").decode()
+    assert data.startswith("\ufeff") and data.count("\ufeff") == 1 and len(data.splitlines()) == 4
+
+
+def test_same_document_whatever_the_file_boundaries(spark, out_dir):
+    lines = [(i, f"line {i % 50}") for i in range(500)]
+    one = spark.createDataFrame(lines, "i long, value string").orderBy("i").select("value")
+    one.coalesce(1).write.text(out_dir + "/a")
+    spark.createDataFrame(lines, "i long, value string").repartitionByRange(7, "i").sortWithinPartitions("i").select("value").write.text(out_dir + "/b")
+    lines[3], lines[4] = (3, lines[4][1]), (4, lines[3][1])
+    spark.createDataFrame(lines, "i long, value string").coalesce(1).sortWithinPartitions("i").select("value").write.text(out_dir + "/c")
+    assert same_document(spark, out_dir + "/a", out_dir + "/b")
+    assert not same_document(spark, out_dir + "/a", out_dir + "/c")
+
+
+@pytest.mark.parametrize("charset", ["Shift_JIS", "Windows-1252", "UTF-32LE", "UTF-32BE", "UTF-16BE", "ISO-8859-1", "US-ASCII"])
+def test_binary_cells_are_decoded_from_each_charset(spark, charset):
+    text = "日本" if charset == "Shift_JIS" else "plain" if charset == "US-ASCII" else "é"
+    rows = spark.createDataFrame([(bytearray(text.encode(charset)),)], "raw binary")
+    assert export(rows, extract=["raw"], dialect=Dialect(data_encoding=charset)).lines.first().line == text + "\n"
 
 
 def test_hot_position_split_between_range_partitions(spark, out_dir):
