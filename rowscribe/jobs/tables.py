@@ -310,3 +310,20 @@ EXPORT_ORDERS_BY_STATUS_SQL = (
     )
     + " AS line FROM orders"
 )
+
+
+def export_wide_text_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The address book as it is, 26 columns wide, written as a folder of text files."""
+    doc = export(table(spark, folder, "contacts"), position="id")
+    doc.write(output_dir(spark, "export_wide_text_table"))
+    return lines(doc)
+
+
+def export_item_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Open-ended item attributes as a table: a header of all keys found, then one record per row."""
+    records = table(spark, folder, "user_records")
+    keys = [r.key for r in records.select(F.explode(F.map_keys("item")).alias("key")).distinct().collect()]
+    keys.sort()
+    cells = [F.col("rec_id"), *(F.try_element_at("item", F.lit(k)).alias(f"item{i}") for i, k in enumerate(keys))]
+    doc = export(records.select(*cells), header=["rec_id", *keys], keep=["rec_id"])
+    return doc.lines.select("section", F.coalesce("rec_id", F.lit(0)).cast("long").alias("rec_id"), "line")
