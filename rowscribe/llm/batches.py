@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
 #: Text that is held at once, in bytes; a longer text makes a slice of its own.
-SLICE = 20 << 20
+SLICE = 14 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE) -> Iterator[pa.RecordBatch]:
