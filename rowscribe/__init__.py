@@ -27,7 +27,7 @@ from rowscribe.errors import (
     UnmappableError,
 )
 from rowscribe.operators.projection import python_cell
-from rowscribe.plans.document import Document, export, layout
+from rowscribe.plans.document import Document, export, export_groups, layout
 
 __all__ = [
     "DEFAULT",
@@ -43,6 +43,7 @@ __all__ = [
     "UnknownDatasetError",
     "UnmappableError",
     "export",
+    "export_groups",
     "layout",
     "python_cell",
 ]

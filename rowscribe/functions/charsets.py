@@ -1,7 +1,7 @@
 """Charset names, byte-order marks, encoding and decoding as Column expressions.
 
 Spark's ``encode``/``decode`` accept a short allow-list of charsets by default.
-The other supported ones (UTF-32LE/BE, Windows-1252, Shift_JIS) and the
+The other supported ones (UTF-32LE/BE, the Windows ones, Shift_JIS) and the
 replace-on-error behaviour need two legacy SQL flags.  Those flags are read
 when an expression is analysed, so :func:`java_charsets` turns them on only
 while a DataFrame is being built and restores the caller's values after;
@@ -29,6 +29,9 @@ CHARSETS = {
     "windows-1252": "Windows-1252",
     "shift_jis": "Shift_JIS",
     "us-ascii": "US-ASCII",
+    "iso-8859-15": "ISO-8859-15",
+    "windows-1250": "Windows-1250",
+    "windows-1251": "Windows-1251",
 }
 
 # Byte-order marks of the charsets that have one.  Each is U+FEFF encoded in
@@ -126,7 +129,7 @@ def unmappable(text: Column, charset: str) -> Column:
     """True where ``text`` holds a character ``charset`` cannot encode.
 
     Single-byte charsets are checked by code point range.  For the others
-    (Shift_JIS, Windows-1252) the text is encoded with replacement and decoded
+    (such as Shift_JIS) the text is encoded with replacement and decoded
     again: a lossy round trip means a character had no form.  Build the
     expression under :func:`java_charsets`.
     """

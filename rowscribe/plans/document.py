@@ -79,6 +79,9 @@ class Document:
     # Records already lie in document order across partitions: positions are
     # ranks from a range-partitioned sort, so writing needs no second sort.
     ranked: bool = False
+    # The carried column ``keep[0]`` tells several documents apart, each with
+    # its own hint, header, footer and mark among the records.
+    grouped: bool = False
 
     # -- lines -------------------------------------------------------------
     def _nulls(self) -> list[Column]:
@@ -268,7 +271,7 @@ def export(
     footer: Sequence[Any] | DataFrame | None = None,
     dialect: Dialect = DEFAULT,
     position: Position | Mapping[str, Position] = None,
-    order_by: Sequence[Column | str] | None = None,
+    order_by: Sequence[Column | str] | Mapping[str, Sequence[Column | str]] | None = None,
     keep: Sequence[str] = (),
     cells: str | None = None,
     strict: bool = False,
@@ -287,7 +290,8 @@ def export(
     position  the key that orders each dataset's records: a column name, a
               Column or a function of the DataFrame; a mapping gives one per
               dataset name; None leaves the records unordered
-    order_by  instead of ``position``, number records 1.. in this order
+    order_by  instead of ``position``, number records 1.. in this order; a
+              mapping gives each dataset's own order by its name
     keep      columns carried through to the lines (null outside data)
     cells     name of an array column holding positional cells (rows of any
               width; rows with no cells are skipped)
@@ -301,15 +305,16 @@ def export(
     dialect = dialect.validate()
     datasets = select_datasets(data, select)
     spark = datasets[0][1].sparkSession
-    if order_by is not None and len(datasets) != 1:
-        raise ValueError("order_by numbers the records of a single dataset")
+    orders = order_by if isinstance(order_by, Mapping) else {name: order_by for name, _ in datasets}
+    if order_by is not None and (missing := [name for name, _ in datasets if name not in orders]):
+        raise ValueError(f"no order given for {', '.join(missing)}")
     ordered = order_by is not None or position is not None
     keep = tuple(keep)
     keep_types: dict[str, T.DataType] = {}
     bodies = []
     for index, (name, df) in enumerate(datasets, start=1):
         if order_by is not None:
-            df = with_rank(df, list(order_by), name="_rank")
+            df = with_rank(df, list(orders[name]), name="_rank")
             pos = F.col("_rank")
         else:
             df = in_tasks(df, tasks)
@@ -355,6 +360,56 @@ def export(
     )
 
 
+def export_groups(
+    df: DataFrame,
+    by: str,
+    *,
+    extract: Sequence[Any],
+    order_by: Sequence[Column | str],
+    header: Sequence[Any] | None = None,
+    footer: Sequence[Column] | None = None,
+    dialect: Dialect = DEFAULT,
+    strict: bool = False,
+) -> Document:
+    """Plan one document for each value of column ``by``.
+
+    Each has its own byte-order mark, hint and header, its records numbered
+    1.. in the order of ``order_by``, and a footer of aggregates over its rows.
+    The lines carry ``by``; ``write_partitioned`` writes a folder for each value.
+
+    All rows are ranked in one range-partitioned sort, so a value that most of
+    them share is spread over many tasks.
+    """
+    d = dialect.validate()
+    ranked = with_rank(df, [by, *order_by], name="_place")
+    totals = [c.alias(f"_f{i}") for i, c in enumerate(footer or ())]
+    groups = ranked.groupBy(F.col(by).alias("_group")).agg(F.min("_place").alias("_first"), *totals)
+    rows = ranked.join(groups.select("_group", "_first"), F.col(by).eqNullSafe(F.col("_group")))
+    plain = d.with_options(bom=False, set_separator=False)
+    place = F.col("_place") - F.col("_first") + 1
+    body = export(rows, extract=extract, position=place, keep=[by], dialect=plain, strict=strict).body
+
+    def edge(section: int, cells: list[Column]) -> DataFrame:
+        row = groups.select("_group", *cells)
+        keys = dict(zip(KEY, _key_cols(section, 0, F.lit(0)), strict=True))
+        return render(row, passthrough_cells(row, ["_group"]), plain, {**keys, by: F.col("_group")})
+
+    lead = SECTION_DATA
+    if header is not None:
+        lead = SECTION_HEADER
+        body = body.unionByName(edge(SECTION_HEADER, [F.lit(v).alias(f"_h{i}") for i, v in enumerate(header)]))
+    if footer is not None:
+        body = body.unionByName(edge(SECTION_FOOTER, [F.col(f"_f{i}") for i in range(len(totals))]))
+    if d.hint is not None:
+        lead = SECTION_HINT
+        hint = apply_eol(F.lit(d.hint), d.eol).alias(BODY)
+        body = body.unionByName(groups.select(*_key_cols(SECTION_HINT, 0, F.lit(0)), F.col("_group").alias(by), hint))
+    if d.writes_bom:
+        first = (F.col("section") == lead) & (F.col("position") <= 1)
+        body = body.withColumn(BODY, F.when(first, F.concat(F.lit(cs.BOM_CHAR), BODY)).otherwise(F.col(BODY)))
+    return Document(df.sparkSession, body, plain, True, (by,), {by: df.schema[by].dataType}, grouped=True)
+
+
 def layout(
     df: DataFrame,
     fn: Callable[[DataFrame], DataFrame],

@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowscribe.dialect import Dialect
-from rowscribe.functions.charsets import CHARSETS
 from rowscribe.operators.paths import valid_path_regex
 from rowscribe.plans.document import Document, export
 
 PROBLEM_CODES = ["unknown_dataset", "bad_delimiter", "bad_enclosure", "unknown_charset", "unknown_path"]
+#: Charsets that option sets may name, in any case.
+OPTION_CHARSETS = (
+    "utf-8", "utf-16le", "utf-16be", "utf-32le", "utf-32be", "iso-8859-1", "windows-1252", "shift_jis", "us-ascii",
+)
 
 
 def _charset_known(c: Column) -> Column:
-    return F.lower(c).isin(list(CHARSETS))
+    return F.lower(c).isin(list(OPTION_CHARSETS))
 
 
 def bad_delimiter(delimiter: Column, enclosure: Column) -> Column:

@@ -234,14 +234,14 @@ def write_partitioned(doc: Document, path: str, by: str) -> str:
     Each value gets its own folder (``by=value``) whose part files in name
     order hold that document's records in position order.  A large group is
     spread over several range partitions, so no group funnels through one
-    task.  Header, footer, hint and byte-order mark are per document and not
-    supported here.
+    task.  Documents with a header, footer, hint or byte-order mark each are
+    planned by ``export_groups``.
     """
     d = doc.dialect
     if doc.has_header or d.hint is not None or d.writes_bom:
-        raise ValueError("per-group documents take no header, hint or byte-order mark")
+        raise ValueError("plan documents with a header, hint or byte-order mark each by export_groups")
     order = [F.col(by), *[F.col(k) for k in KEY]]
-    t = doc.text().where(F.col("section") == 2)
+    t = doc.text() if doc.grouped else doc.text().where(F.col("section") == SECTION_DATA)
     t = _range_sorted(t, order + [F.xxhash64(F.col(TEXT))])
     payload, sep, charset = _payload(doc, t)
     writer = payload.select(by, "value").write.mode("overwrite").partitionBy(by).option("lineSep", sep)

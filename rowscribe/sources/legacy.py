@@ -5,7 +5,8 @@ per charset, chosen by a ``CASE`` on the declared name, so the Java charset
 is looked up once per task.  A row is valid when its bytes are a complete
 sequence in that charset: decoding replaces bad bytes with U+FFFD, and a
 valid sequence is one that encodes back to the same bytes.  Rows with an
-unknown charset name are invalid.  Null bytes are valid and decode to null.
+unknown charset name are invalid, with or without bytes; otherwise null bytes
+are valid and decode to null.
 """
 
 from __future__ import annotations
@@ -30,5 +31,5 @@ def decode_declared(df: DataFrame, raw: str = "raw", charset: str = "charset", t
             hit = name == c.lower()
             decoded = (F.when(hit, cs.decode(data, c)) if decoded is None else decoded.when(hit, cs.decode(data, c)))
             ok = F.when(hit, cs.valid_bytes(data, c)) if ok is None else ok.when(hit, cs.valid_bytes(data, c))
-        ok = F.when(data.isNull(), F.lit(True)).otherwise(ok.otherwise(F.lit(False)))
+        ok = ok.otherwise(F.lit(False))
         return df.select("*", F.when(ok, decoded).alias(text), ok.alias(valid))
