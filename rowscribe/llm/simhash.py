@@ -134,13 +134,18 @@ def group_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
     without words have fingerprint 0 and are linked like others.  Rows without
     an id are kept and don't name a group.
     """
-    marked = saved(with_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", "simhash", shingle).select("doc_id", "simhash"))
-    distinct = marked.groupBy("simhash").agg(F.min("doc_id").alias("first"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    # Copies of a common text are dealt to slots, so that no task gets them all.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    marked = saved(with_fingerprint(texts, "text", "simhash", shingle).select("doc_id", "simhash", slot.alias("slot")))
+    slots = marked.groupBy("simhash", "slot").agg(F.min("doc_id").alias("first"))
+    distinct = slots.groupBy("simhash").agg(F.min("first").alias("first"))
     roots = saved(linked(distinct.select("simhash")))
     least = distinct.join(roots, F.col("simhash") == F.col("node")).groupBy("root").agg(F.min("first").alias("group_first"))
     grouped = roots.join(least, "root").select(F.col("node").alias("simhash"), "group_first")
     named = distinct.join(grouped, "simhash", "left").select("simhash", F.coalesce("group_first", "first").alias("component_id"))
-    return marked.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    named = slots.select("simhash", "slot").join(named, "simhash")
+    return marked.join(named, ["simhash", "slot"]).select("doc_id", "simhash", "component_id")
 
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
