@@ -64,15 +64,14 @@ def _by_document(part: int, ids: np.ndarray, rows: np.ndarray, starts: np.ndarra
     return _pack(part, ids[at], rows[at], spans, starts, sizes, hashes)
 
 
-def _repeats(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each window whether an earlier document has it, and whether it is the first one of its kind."""
+def _repeats(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each window whether an earlier document has it."""
     order = np.lexsort((ids, hashes))
     same = np.concatenate([[False], hashes[order][1:] == hashes[order][:-1]])
     first = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-    repeated, leading = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    repeated = np.zeros(len(order), bool)
     repeated[order] = ids[order] > ids[order][first]
-    leading[order] = ~same
-    return repeated, leading
+    return repeated
 
 
 def _send(rows: list[dict]) -> pa.RecordBatch:
@@ -82,8 +81,9 @@ def _send(rows: list[dict]) -> pa.RecordBatch:
 def _factor_block(texts: list[tuple[int, int, bytes]], parts: int) -> Iterator[dict]:
     """Factors documents of one task against each other; what is left goes to the reference blocks.
 
-    Of windows that several of the documents share, only the first is sent, so
-    a passage that many documents have arrives once from each task.
+    Of windows that several of the documents share, only those of the earliest
+    document are sent, so a passage that many documents have arrives from one
+    document of each task, as often as that one holds it.
     """
     digest = xxhash.xxh64_intdigest
     words = [np.fromiter(map(digest, text.split()), np.uint64) for _, _, text in texts]
@@ -105,12 +105,13 @@ def _factor_block(texts: list[tuple[int, int, bytes]], parts: int) -> Iterator[d
     windows, anchors, own, place = windows[inside], anchors[inside], own[inside], place[inside]
     ids = np.array([t[0] for t, ok in zip(texts, long, strict=True) if ok], np.int64)
     rows = np.array([t[1] for t, ok in zip(texts, long, strict=True) if ok], np.int64)
-    repeated, leading = _repeats(windows, ids[own])
+    repeated = _repeats(windows, ids[own])
 
     yield from _hits(own[repeated], place[repeated], ids, rows, parts)
 
-    windows, own, place = windows[leading], own[leading], place[leading]
-    block = (anchors[leading] % np.uint64(parts)).astype(np.int32)
+    left = ~repeated
+    windows, own, place = windows[left], own[left], place[left]
+    block = (anchors[left] % np.uint64(parts)).astype(np.int32)
     at, sizes = _runs(np.concatenate([[True], (np.diff(place) != 1) | (np.diff(own) != 0) | (np.diff(block) != 0)]))
     run_block = block[at]
     order = np.argsort(run_block, kind="stable")
@@ -156,7 +157,7 @@ def _factor_reference(table: pa.Table, parts: int) -> pa.Table:
         data = np.zeros((int(sizes.sum()), 8), np.uint8)
         data[:, :7] = np.frombuffer(b"".join(s[0]["hashes"] for s in sent), np.uint8).reshape(-1, 7)
         run = np.repeat(np.arange(len(sizes)), sizes)
-        repeated, _ = _repeats(data.view(np.uint64).ravel(), ids[run])
+        repeated = _repeats(data.view(np.uint64).ravel(), ids[run])
         place = (starts - (np.cumsum(sizes) - sizes))[run] + np.arange(len(run))
         out += _hits(run[repeated], place[repeated], ids, keys, parts)
     return pa.Table.from_pylist(out, _ARROW)

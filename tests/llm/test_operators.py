@@ -201,6 +201,15 @@ def test_repeated_passages_match_brute_force(spark, docs, texts):
     assert sum(r.n_removed > 0 for r in found) >= 5
 
 
+def test_passages_repeated_within_a_document(spark):
+    """Invented texts: a passage that an earlier document has stands twice in a later one, and in two rows of one id."""
+    shared = prose(99, 20)
+    late = [(2, f"{shared} then {shared} end"), (3, f"a {prose(98, 20)} b {prose(98, 20)}"), (4, f"c {shared}"), (4, f"d {shared}")]
+    rows = spark.createDataFrame([(1, shared), *late], "doc_id long, text string")
+    found = passages.cut_repeats(rows.repartitionByRange(4, "doc_id"))
+    assert sorted((r.doc_id, r.text) for r in found.collect()) == [(1, shared), (2, "then end"), late[1], (4, "c"), (4, "d")]
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (102, 101), (7, 7)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
