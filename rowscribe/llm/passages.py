@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 #: Words of the shortest passage, and of the pieces that choose its reference block.
 WINDOW, ANCHOR = 13, 5
-#: Words that are factored against each other in one task before anything is sent.
+#: Words that are compared with each other in one task before anything is sent.
 BLOCK = 1_000_000
 _STEP = 0x9E3779B97F4A7C15 | 1
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -78,8 +78,8 @@ def _send(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, _ARROW)
 
 
-def _factor_block(texts: list[tuple[int, int, bytes]], parts: int) -> Iterator[dict]:
-    """Factors documents of one task against each other; what is left goes to the reference blocks.
+def _compare_block(texts: list[tuple[int, int, bytes]], parts: int) -> Iterator[dict]:
+    """Compares documents of one task with each other; what is left goes to the reference blocks.
 
     Of windows that several of the documents share, only those of the earliest
     document are sent, so a passage that many documents have arrives from one
@@ -147,8 +147,8 @@ def _unpack(row: dict) -> tuple[np.ndarray, ...]:
     return ids, rows, np.frombuffer(row["starts"], np.uint32).astype(np.int64), np.frombuffer(row["sizes"], np.uint32)
 
 
-def _factor_reference(table: pa.Table, parts: int) -> pa.Table:
-    """Factors all documents' pieces of one reference block against each other."""
+def _compare_reference(table: pa.Table, parts: int) -> pa.Table:
+    """Compares all documents' windows of one reference block with each other."""
     rows = table.to_pylist()
     out = [row for row in rows if not row["hashes"]]
     sent = [(row, *_unpack(row)) for row in rows if row["hashes"]]
@@ -178,12 +178,10 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     others joined by single spaces; any other text stays as it is.  Passages
     are judged on the texts as given, so a chain of copies keeps the first one.
 
-    Each text is parsed into factors, the longest stretches that earlier
-    documents have, against reference blocks that together hold all texts.  A
-    window of 13 words goes to the block that the least of its five-word
-    pieces chooses, so all its occurrences meet in one block; a factor that
-    crosses from one block's pieces to another's is put together again at the
-    border.  Rows with equal ids don't cut each other.  Rows without an id come
+    Every window of 13 words is hashed and goes to the block that the least of
+    its five-word pieces chooses, so all its occurrences meet in one block.
+    Windows that an earlier document has are joined to passages again, also
+    where neighbours went to different blocks.  Rows with equal ids don't cut each other.  Rows without an id come
     after all others.  Null texts stay null and have no words.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -199,13 +197,13 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                 held.append((i, row, value.encode()))
                 size += len(held[-1][2])
                 if size > 6 * BLOCK:
-                    yield _send([*_factor_block(held, parts)])
+                    yield _send([*_compare_block(held, parts)])
                     held, size = [], 0
         if held:
-            yield _send([*_factor_block(held, parts)])
+            yield _send([*_compare_block(held, parts)])
 
     sent = words.where("text is not null").mapInArrow(scan, _PART)
-    hits = sent.groupBy("part").applyInArrow(lambda table: _factor_reference(table, parts), _PART)
+    hits = sent.groupBy("part").applyInArrow(lambda table: _compare_reference(table, parts), _PART)
 
     names = keyed.columns
     schema = StructType([*keyed.schema]).add("n_words", "long").add("n_removed", "long")
