@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowscribe.llm.components import saved
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that end the text before them; white space elsewhere is the text's own.
 BLOCK = frozenset(
@@ -28,6 +30,8 @@ MARKS = frozenset(
     " sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _WORDS = re.compile(r"[a-z]+")
+#: Tags, comments and scripts; one that never ends reaches to the page's end.
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<!--.*?(?:-->|\z)|<[^>]*+"
 
 
 class Node:
@@ -79,7 +83,7 @@ class Tree(HTMLParser):
 
 
 def match(a: Node, b: Node) -> int:
-    """Simple tree matching: notes in ``a`` how much text differs from ``b`` under each node.
+    """Simple tree matching: adds to each node of ``a`` how much text under it differs from ``b``.
 
     Roots are alike; children are aligned in order so that most of them meet
     one of their kind.  Text that meets the same text belongs to the template.
@@ -112,14 +116,15 @@ def match(a: Node, b: Node) -> int:
     for i, child in enumerate(left):
         if not child.other:
             varying += match(child, right[pairs[i]]) if i in pairs else everything(child)
-    a.varying = varying
+    a.varying += varying
     return varying
 
 
 def everything(a: Node) -> int:
     """As ``match`` for a part without a counterpart: all its text varies."""
-    a.varying = len(a.text()) + sum(everything(c) for c in a.children() if not c.other)
-    return a.varying
+    varying = len(a.text()) + sum(everything(c) for c in a.children() if not c.other)
+    a.varying += varying
+    return varying
 
 
 def content(root: Node) -> Node:
@@ -149,34 +154,48 @@ def text_of(slot: Node) -> str:
 def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", peers: int = 3) -> DataFrame:
     """(page_id, url, text) for every page.
 
-    Each page is aligned with one before it on the same host that has other
-    text, out of the last ``peers`` different ones.  What both share is the
-    host's template; the part that holds nearly all that varies is the main
-    text and is returned whole, also where it quotes the other page.  Menus,
-    adverts, forms, comments and the like are left out by their elements and
-    class names.  A page without such a neighbour counts as varying throughout.
+    Each page is aligned with up to ``peers`` reference pages of its host, two
+    of which have different text if any pages of the host do.  What it shares
+    with all of them is the host's template; the innermost part that holds nearly all
+    that varies is the main text and is returned whole, also where it quotes
+    another page.  Menus, adverts, forms, comments and the like are left out by
+    their elements and class names.  A page that differs from none of its
+    references counts as varying throughout.
 
     Null pages give an empty text; pages without a url form a host of their own.
-    Pages are spread by host and id, so a large host goes to many tasks.
+    A large host is dealt to many tasks, each with the same reference pages.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[^:/]+://([^/?#]*)", 1))
     rows = pages.select(host.alias("host"), F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"))
     kind = rows.schema["page_id"].dataType.simpleString()
 
+    ranked = rows.where("html is not null").select("host", "html", F.xxhash64(F.regexp_replace("html", _MARKUP, "")).alias("rank"))
+    picks = [F.min_by("html", "rank"), F.max_by("html", "rank"), *(F.min_by("html", F.xxhash64("rank", F.lit(i))) for i in range(2, peers))]
+    hosts = saved(ranked.groupBy("host").agg(F.count("*").alias("n"), F.array_distinct(F.array(*picks)).alias("peers")).where("n > 1"))
+    # at most eight shares for each task, so few hosts have several
+    parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(100, (hosts.agg(F.sum("n")).first()[0] or 0) // (8 * parts))
+    hosts = hosts.withColumn("shares", F.ceil(F.col("n") / share))
+    large = F.broadcast(hosts.where("shares > 1").select("host", "shares"))
+    dealt = rows.join(large, "host", "left").withColumn("share", F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shares", F.lit(1))))
+    leading = hosts.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).select("host", "share", "peers")
+    both = leading.unionByName(dealt.drop("shares"), allowMissingColumns=True)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, before = None, []
+        at, known = None, []
         for batch in batches:
-            texts = []
-            for name, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                if name != at:
-                    at, before = name, []
-                root = Tree(page or "").root
-                if not any(match(root, other) for other in reversed(before)):
+            texts, page = [], batch.column("peers").is_null()
+            for name, others, value in zip(*(batch.column(c).to_pylist() for c in ("host", "peers", "html")), strict=True):
+                if others is not None:
+                    if name != at:
+                        at, known = name, [Tree(other).root for other in others]
+                    continue
+                root = Tree(value or "").root
+                if not sum([match(root, other) for other in known if name == at]):
                     everything(root)
                 texts.append(text_of(content(root)))
-                if root.varying or not before:
-                    before = [*before[1 - peers :], root]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+            ids, urls = (batch.column(c).filter(page) for c in ("page_id", "url"))
+            yield pa.RecordBatch.from_arrays([ids, urls, pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    spread = rows.repartitionByRange("host", "page_id").sortWithinPartitions("host", "page_id")
+    spread = both.repartition("host", "share").sortWithinPartitions("host", "share", F.col("peers").isNull())
     return spread.mapInArrow(run, f"page_id {kind}, url string, text string")

@@ -104,7 +104,7 @@ def test_pages_lose_what_surrounds_the_article(spark):
     rows = [(i, f"https://a.example/{i}", page.format(f"own{i}")) for i in range(4)]
     rows += [(8, "https://a.example/8", None), (9, None, ""), (10, "x", "<p>cut &am")]
     found = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert [found[i] for i in (1, 2, 3)] == [f"own{i} title own{i} <text> morebold" for i in (1, 2, 3)]
+    assert [found[i] for i in range(4)] == [f"own{i} title own{i} <text> morebold" for i in range(4)]
     assert found[8] == found[9] == "" and found[10] == "cut &am"
 
 
