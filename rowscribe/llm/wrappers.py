@@ -128,11 +128,11 @@ def everything(a: Node) -> int:
 
 
 def content(root: Node) -> Node:
-    """The slot that holds the page's own text: the innermost container with nearly all that varies."""
+    """The slot that holds the page's own text: the innermost container with all that varies."""
     node = root
     while True:
         inner = max((c for c in node.children() if not c.other and c.tag not in LEAF), key=lambda c: c.varying, default=None)
-        if inner is None or inner.tag not in BLOCK or inner.varying < 0.8 * max(node.varying, 1):
+        if inner is None or inner.tag not in BLOCK or inner.varying < max(node.varying, 1):
             return node
         node = inner
 
@@ -156,7 +156,7 @@ def extract(pages: DataFrame, page_id: str = "page_id", url: str = "url", html:
 
     Each page is aligned with up to ``peers`` reference pages of its host, two
     of which have different text if any pages of the host do.  What it shares
-    with all of them is the host's template; the innermost part that holds nearly all
+    with all of them is the host's template; the innermost part that holds all
     that varies is the main text and is returned whole, also where it quotes
     another page.  Menus, adverts, forms, comments and the like are left out by
     their elements and class names.  A page that differs from none of its

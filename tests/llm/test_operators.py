@@ -108,6 +108,14 @@ def test_pages_lose_what_surrounds_the_article(spark):
     assert found[8] == found[9] == "" and found[10] == "cut &am"
 
 
+def test_articles_keep_what_stands_beside_their_largest_part(spark):
+    """Invented pages: a headline and a closing line around one long part."""
+    page = "<body><div>Site name</div><article><h1>Title {0}</h1><div><ul><li>{1}</ul></div><p>End {0}</article></body>"
+    rows = [(i, f"https://b.example/{i}", page.format(i, prose(i, 60))) for i in range(3)]
+    found = wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i} {prose(i, 60)} End {i}" for i in range(3)}
+
+
 def test_fingerprints_tell_edited_texts_from_others(spark, docs):
     terms = imatch.lexicon(docs, band=(0.0, 1.0))
     long = [prose(i, 60) for i in range(12)]
