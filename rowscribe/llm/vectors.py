@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowscribe.llm.components import components, saved
 
-#: Blocks that a rotated vector is split into.
+#: Blocks that a rotated vector is split into, at most.
 BLOCKS = 8
 #: Vectors that one task compares with as many others.
 TILE = 16_384
@@ -28,6 +28,12 @@ def _rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(5).normal(size=(size, size)))[0]
 
 
+def _split(size: int) -> tuple[int, int]:
+    """Width and number of the blocks of a vector with so many parts."""
+    width = -(-size // BLOCKS)
+    return width, -(-size // width)
+
+
 def _cells(block: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, cell, home) of each vector's own cell and of those that its range reaches on the left.
 
@@ -58,8 +64,8 @@ def _links(
     a: np.ndarray, b: np.ndarray, block: int, least: float, same: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row pairs with at least that cosine, of those whose first close block is this one."""
-    size = -(-a.shape[1] // BLOCKS)
-    budget = 2 * (1 - least) / BLOCKS + 1e-9
+    size, blocks = _split(a.shape[1])
+    budget = 2 * (1 - least) / blocks + 1e-9
     turn = _rotation(a.shape[1])
     ra, rb = a @ turn, b @ turn
     own = slice(block * size, (block + 1) * size)
@@ -118,9 +124,9 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
             for size in np.unique(sizes):
                 some = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 turned = _unit(some.column("v")) @ _rotation(size // 8)
-                width = -(-turned.shape[1] // BLOCKS)
-                for k in range(-(-turned.shape[1] // width)):
-                    row, cell, home = _cells(turned[:, k * width : (k + 1) * width], (2 * (1 - least) / BLOCKS) ** 0.5 + 1e-9)
+                width, blocks = _split(turned.shape[1])
+                for k in range(blocks):
+                    row, cell, home = _cells(turned[:, k * width : (k + 1) * width], (2 * (1 - least) / blocks) ** 0.5 + 1e-9)
                     kept = some.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(row), size)), pa.array(np.full(len(row), k)), pa.array(cell), pa.array(home), *(kept.column(c) for c in ("node", "v", "n"))],

@@ -81,11 +81,12 @@ def test_toxicity_learns_a_pair_of_words(spark):
     assert all(0 <= r.score <= 1 for r in odd)
 
 
-def test_near_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("size", [3, 10, 16])
+def test_near_vectors_match_brute_force(spark, size):
     rng = np.random.default_rng(1)
-    base = rng.normal(size=(60, 16))
-    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, base[:30] + rng.normal(size=(30, 16)) * 0.25, base[:5], base[:3] * 2]))]
-    rows += [(200, None), (201, [0.0] * 16), (202, [float("nan")] * 16), (203, [None] * 16), (204, [])]
+    base = rng.normal(size=(60, size))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, base[:30] + rng.normal(size=(30, size)) * 0.25, base[:5], base[:3] * 2]))]
+    rows += [(200, None), (201, [0.0] * size), (202, [float("nan")] * size), (203, [None] * size), (204, [])]
     unit = np.array([v for _, v in rows[:98]])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     near = (unit @ unit.T >= 0.9) & ~np.eye(98, dtype=bool)
