@@ -120,17 +120,27 @@ def train(texts: list[bytes], labels: list[str], steps: int = 500, batch: int =
     return net
 
 
+def excerpt(text: str, pieces: int = 10, size: int = 400) -> F.Column:
+    """A long text's pieces from beginning to end, evenly apart; a shorter text whole."""
+    step = (F.length(text) - size) / (pieces - 1)
+    start = lambda i: (i * step).cast("int") + 1
+    parts = F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substring(F.col(text), start(i), F.lit(size)))
+    return F.when(F.length(text) <= pieces * size, F.col(text)).otherwise(F.array_join(parts, " "))
+
+
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = 4000) -> Network:
     """A network for the languages that label the texts.
 
-    Learns from at most ``sample`` texts, those with the smallest hashes, and
-    of a long text from its first 4,000 characters; the network has a few
-    thousand parameters, so more would not change it.  Rows without a text or
-    a label are left out.
+    Learns from at most ``sample`` different texts, those with the smallest
+    hashes, and of a long text from 4,000 characters taken all over it; the
+    network has a few thousand parameters, so more would not change it.  Rows
+    without a text or a label are left out.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    rows = rows.select(F.substring(text, 1, 4000).alias("text"), F.col(lang).alias("lang"))
-    rows = rows.orderBy(F.xxhash64("text"), "lang").limit(sample).collect()
+    rows = rows.select(F.xxhash64(text).alias("hash"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+    chosen = rows.select("hash", "lang").distinct().orderBy("hash", "lang").limit(sample)
+    rows = rows.join(F.broadcast(chosen), ["hash", "lang"]).select("hash", "lang", excerpt("text").alias("text"))
+    rows = rows.groupBy("hash", "lang").agg(F.min("text").alias("text")).orderBy("hash", "lang").collect()
     if not rows:
         raise ValueError("no labelled text to learn languages from")
     return train([r.text.encode() for r in rows], [r.lang for r in rows])

@@ -146,6 +146,17 @@ def test_languages_of_whole_texts(spark):
     assert all(r.score == 0 for r in found if r.lang == "und") and {r.lang_pred for r in found if r.lang == "und"} == {"und"}
 
 
+def test_languages_are_learned_from_different_texts_and_all_their_parts(spark, monkeypatch):
+    """Invented texts: many copies of one, and a long one that ends unlike it begins."""
+    seen = {}
+    monkeypatch.setattr(languages, "train", lambda texts, labels: seen.update(zip(texts, labels, strict=True)))
+    long = "a" * 9000 + "z" * 1000
+    rows = [(t, "xa") for t in ["copy"] * 50 + [f"own {i}" for i in range(8)]] + [(long, "xb")]
+    languages.fit(spark.createDataFrame(rows, "text string, lang string"), sample=10)
+    assert len(seen) == 10 and {b"copy", b"own 7"} < set(seen)
+    assert [t.count(b"z") for t, lang in seen.items() if lang == "xb"] == [400]
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, source, 5 + i % 11) for i in range(3000) for source in ["b", "a", None][: 1 + (i % 3 == 0) + (i % 10 == 0)]]
     docs = spark.createDataFrame(rows, "doc_id long, source string, words long")
