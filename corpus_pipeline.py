@@ -18,9 +18,9 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without any readable text and names the language of those without a label."""
+    """Drops documents without any readable text and labels the others with the language they are found to have."""
     found = languages.identify(docs, languages.fit(docs)).where(F.col("lang_pred") != languages.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    return found.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -237,6 +237,18 @@ def test_components_of_long_chains(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_pipeline_corrects_wrong_languages(spark, monkeypatch):
+    """Invented texts in two languages; one has the other's label."""
+    ending = {"xa": "en", "xb": "ou"}
+    text = lambda i, lang: " ".join(w.rstrip("0123456789") + ending[lang] for w in prose(i, 30).split())
+    known = ["xa", "xb"] * 60
+    net = languages.train([text(i, lang).encode() for i, lang in enumerate(known)], known)
+    monkeypatch.setattr(languages, "fit", lambda docs: net)
+    rows = [(500, text(500, "xa"), "xb", "s", 1), (501, "12 !", "xa", "s", 1)]
+    found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "").collect()}
+    assert found[500] == "xa" and 501 not in found
+
+
 def test_pipeline_runs_its_stages(spark, docs, tmp_path):
     rows = docs.collect() + [(500 + i, f"Das ist ein Satz {prose(i, 30)}", "de", "s1", 1) for i in range(5)]
     labelled = spark.createDataFrame([(r[0], r[1], r[2] or "en", r[3], r[4]) for r in rows], SCHEMA)
