@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
@@ -42,3 +43,14 @@ def add_columns(
             yield pa.RecordBatch.from_arrays([*own, *make(batch.column(0))], [*kept, *columns])
 
     return rows.mapInArrow(run, schema)
+
+
+def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in one array, and where each text starts in it, the end last; null texts are empty."""
+    texts = texts.fill_null("")
+    _, offsets, data = texts.buffers()
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    starts = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
+    held = np.frombuffer(data or b"", np.uint8)[starts[0] : starts[-1]]
+    return held, starts - starts[0]

@@ -10,7 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowscribe.llm import imatch, languages, licences, mixture, neighbours, passages, simhash, tokens, toxicity, vectors, wrappers
+from rowscribe.jobs.common import output_dir
+from rowscribe.llm import (
+    imatch, languages, licences, mixture, neighbours, passages, resampling, simhash, tokenfiles, tokens, toxicity, vectors,
+    whitening, wrappers,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -116,3 +120,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = passages.cut_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as compact token files, 2 after each, and reads them back: places, sizes and checksums."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenfiles.write(tokenfiles.encode(table(spark, folder, "documents"), tokenizer), output_dir(spark, "tokens"))
+    return tokenfiles.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the sixteen principal components, in standard deviations."""
+    whitened = whitening.whiten(table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are spread like those of the benchmark."""
+    drawn = resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
