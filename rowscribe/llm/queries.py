@@ -125,7 +125,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as compact token files, 2 after each, and reads them back: places, sizes and checksums."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    path = tokenfiles.write(tokenfiles.encode(table(spark, folder, "documents"), tokenizer), output_dir(spark, "tokens"))
+    ids = tokenfiles.encode(table(spark, folder, "documents"), tokenizer, width=2)
+    path = tokenfiles.write(ids, output_dir(spark, "tokens"), width=2)
     return tokenfiles.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -121,8 +121,13 @@ def _shared_frequencies(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(Frequencies(rows["id"].to_numpy(), rows["n"].to_numpy()))
 
 
-def encode(docs: DataFrame, tokenizer: str, end: int | None = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, ids): each document's token ids, ``end`` after them, as little-endian 32-bit integers.
+def encode(
+    docs: DataFrame, tokenizer: str, end: int | None = 2, width: int = 4, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """(doc_id, ids): each document's token ids, ``end`` after them, as little-endian integers of ``width`` bytes.
+
+    Two bytes are enough for vocabularies of up to 65,536 tokens and move half
+    as much to the files; an id that doesn't fit fails the job.
 
     ``tokenizer`` is the path of a tokenizer file on the machine that plans
     the query.  A null text counts as empty.
@@ -134,35 +139,47 @@ def encode(docs: DataFrame, tokenizer: str, end: int | None = 2, doc_id: str = "
         ids, ends = word_coder(definition.value).encode(texts)
         if end is not None:
             ids, ends = np.insert(ids, ends[1:], end), ends + np.arange(len(ends))
-        places = pa.py_buffer((4 * ends).astype(np.int32))
-        return [pa.Array.from_buffers(pa.binary(), len(texts), [None, places, pa.py_buffer(ids.astype("<u4"))])]
+        if ids.max(initial=0) >> 8 * width:
+            raise ValueError(f"token id {ids.max()} takes more than {width} bytes")
+        places = pa.py_buffer((width * ends).astype(np.int32))
+        return [pa.Array.from_buffers(pa.binary(), len(texts), [None, places, pa.py_buffer(ids.astype(f"<u{width}"))])]
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("ids"))
     return add_columns(rows, "ids", {"ids": "binary"}, coded)
 
 
-def write(docs: DataFrame, path: str) -> str:
-    """Writes rows of (doc_id, ids), as ``encode`` gives them, to a new folder; returns ``path``.
+def write(docs: DataFrame, path: str, width: int = 4) -> str:
+    """Writes rows of (doc_id, ids), as ``encode`` gives them in that width, to a new folder; returns ``path``.
 
     Documents without an id come first; rows with equal ids are in the order
     of a hash of their token ids.  Each range of documents is sorted and coded
     by a task of its own and becomes a file.
     """
     spark = docs.sparkSession
-    parts = range_partitions(spark)
+    parts, kind = range_partitions(spark), f"<u{width}"
     kept = shared_scratch(spark, "tokens")
     docs.select("doc_id", "ids").write.option("compression", "zstd").parquet(kept)
     docs = spark.read.parquet(kept)
-    counts = docs.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), minlength=len(total))
+            own[: len(total)] += total
+            total = own
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
+
+    counts = docs.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts.write.parquet(f"{path}/counts")
     table = _shared_frequencies(spark, path)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
-        for part, rows in _runs(batches):
-            ids = np.frombuffer(b"".join([own for _, own in rows]), "<u4")
+        for part, rows in _runs(batches, RUN * width):
+            ids = np.frombuffer(b"".join([own for _, own in rows]), kind)
             coded = {name: [value.tobytes()] for name, value in table.value.encode(ids).items()}
-            own = {"doc_ids": [[i for i, _ in rows]], "sizes": [[len(own) // 4 for _, own in rows]]}
+            own = {"doc_ids": [[i for i, _ in rows]], "sizes": [[len(own) // width for _, own in rows]]}
             yield pa.RecordBatch.from_pydict({"part": [part], "start": [start], "n": [len(ids)], **own, **coded}, to_arrow_schema(schema))
             start += len(ids)
 
@@ -175,25 +192,14 @@ def write(docs: DataFrame, path: str) -> str:
     return path
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each id occurs in a task's documents."""
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
-        own[: len(total)] += total
-        total = own
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[int | None, bytes]]]]:
-    """A task's documents in runs of about ``RUN`` ids."""
+def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, list[tuple[int | None, bytes]]]]:
+    """A task's documents in runs of about ``size`` bytes of ids."""
     rows, held = [], 0
     for batch in batches:
         for part, doc_id, ids in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             rows.append((doc_id, ids))
-            held += len(ids) // 4
-            if held >= RUN:
+            held += len(ids)
+            if held >= size:
                 yield part, rows
                 rows, held = [], 0
     if rows:

@@ -48,12 +48,13 @@ def test_words_give_the_ids_of_whole_texts(file):
     assert coder.encode(sliced)[0].tolist() == [i for own in whole(rows[3:12], file) for i in own]
 
 
-def test_files_give_back_every_document_in_order(spark, out_dir):
+@pytest.mark.parametrize("width", [2, 4])
+def test_files_give_back_every_document_in_order(spark, out_dir, width):
     """Ids are out of order, two rows share one and one has none."""
     ids = [*range(400, 0, -1), 7, None, *range(500, 505)]
     rows = list(zip(ids, texts(), strict=True))
     docs = spark.createDataFrame([(i, t, 1, 2, "x") for i, t in rows], SCHEMA).repartition(5)
-    folder = tokenfiles.write(tokenfiles.encode(docs, path()), f"{out_dir}/tokens")
+    folder = tokenfiles.write(tokenfiles.encode(docs, path(), width=width), f"{out_dir}/tokens", width)
     found = sorted(tokenfiles.read(spark, folder).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in found] == sorted(ids, key=lambda i: (i is not None, i))
     assert [r.start for r in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
