@@ -39,6 +39,28 @@ def is_nested(dtype: T.DataType) -> bool:
     return isinstance(dtype, NESTED)
 
 
+# Doubles below this have fewer digits of their own than are printed.
+SMALLEST_NORMAL = 2.0**-1022
+# The smallest double, times 10**324.
+SMALLEST = "4.940656458412465441766"
+
+
+def _exponent_form(sci: Column, exp_char: str) -> Column:
+    """``1.50000E7`` as ``1.5E+7``."""
+    mantissa = F.regexp_replace(sci, r"^(-?[0-9])\.?([0-9]*?)0*E", "$1.$2E")
+    mantissa = F.regexp_replace(mantissa, r"\.E", ".0E")
+    text = F.regexp_replace(mantissa, r"E([0-9])", "E+$1")
+    return text if exp_char == "E" else F.translate(text, "E", exp_char)
+
+
+def _tiny_float(x: Column, pattern: Column) -> Column:
+    """A subnormal double in ``pattern``: how many times the smallest one it is, as a decimal."""
+    times = (x * 2.0**537 * 2.0**537).cast("decimal(16,0)")
+    sci = F.call_function("format_number", times * F.lit(SMALLEST).cast("decimal(22,21)"), pattern)
+    exponent = F.substring_index(sci, "E", -1).cast("int") - 324
+    return F.concat(F.substring_index(sci, "E", 1), F.lit("E"), exponent.cast("string"))
+
+
 def general_float(x: Column, precision: int = FLOAT_PRECISION, exp_char: str = "E") -> Column:
     """Print a double with ``precision`` significant digits, zeros trimmed.
 
@@ -52,17 +74,13 @@ def general_float(x: Column, precision: int = FLOAT_PRECISION, exp_char: str = "
     unpadded exponent.
     """
     x = x.cast("double")
-    sci = F.call_function("format_number", x, F.lit("0." + "0" * (precision - 1) + "E0"))
+    scientific = F.lit("0." + "0" * (precision - 1) + "E0")
+    sci = F.call_function("format_number", x, scientific)
     exponent = F.substring_index(sci, "E", -1).cast("int")
-    mantissa = F.regexp_replace(sci, r"^(-?[0-9])\.?([0-9]*?)0*E", "$1.$2E")
-    mantissa = F.regexp_replace(mantissa, r"\.E", ".0E")
-    exp_form = F.regexp_replace(mantissa, r"E([0-9])", "E+$1")
-    if exp_char != "E":
-        exp_form = F.translate(exp_form, "E", exp_char)
     decimals = F.greatest(F.lit(0), F.lit(precision - 1) - exponent)
     pattern = F.when(decimals == 0, F.lit("0")).otherwise(F.concat(F.lit("0."), F.repeat(F.lit("#"), decimals)))
     positional = F.call_function("format_number", x, pattern)
-    rounded = F.when((exponent < -4) | (exponent >= precision), exp_form).otherwise(positional)
+    rounded = F.when((exponent < -4) | (exponent >= precision), _exponent_form(sci, exp_char)).otherwise(positional)
     shortest = x.cast("string")
     # Positional and at most `precision` + 1 characters: at most `precision`
     # digits, because the text always holds a point (NaN and Infinity hold
@@ -75,6 +93,7 @@ def general_float(x: Column, precision: int = FLOAT_PRECISION, exp_char: str = "
         .when(F.isnan(x), F.lit("NAN"))
         .when(x == float("inf"), F.lit("INF"))
         .when(x == float("-inf"), F.lit("-INF"))
+        .when(F.abs(x) < SMALLEST_NORMAL, _exponent_form(_tiny_float(x, scientific), exp_char))
         .otherwise(rounded)
     )
 

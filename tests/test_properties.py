@@ -10,7 +10,7 @@ import math
 import random
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
@@ -153,6 +153,7 @@ def exact_tie(x):
     st.integers(min_value=-10**16, max_value=10**16).map(float),
     st.integers(min_value=-10**6, max_value=10**6).map(lambda i: i / 100),
 ), min_size=1, max_size=40))
+@example([5e-324, -5e-324, 1.5e-320, -2.2250738585072009e-308, 2.2250738585072014e-308, 3.3e-311])
 def test_float_text_matches_printf(spark, values):
     from rowscribe.functions.stringify import general_float
 
