@@ -52,6 +52,11 @@ UNICODE = {"UTF-8", "UTF-16LE", "UTF-16BE", "UTF-32LE", "UTF-32BE"}
 # Highest code point of the charsets that map code points one to one to bytes.
 SINGLE_BYTE_MAX = {"ISO-8859-1": 0xFF, "US-ASCII": 0x7F}
 
+# Characters that tables of Shift_JIS map to the same bytes, some one way and
+# some the other; here it holds the first and not the second.
+SHIFT_JIS_HELD = "\u00a2\u00a3\u00a5\u00ac\u2014\u2015\u2016\u203e\u2212\u301c"
+SHIFT_JIS_LACKS = "\u2225\uff0d\uff5e\uffe0\uffe1\uffe2"
+
 # Charsets Spark encodes without the legacy flags.
 _BUILT_IN = {"UTF-8", "UTF-16LE", "UTF-16BE", "ISO-8859-1", "US-ASCII"}
 
@@ -74,6 +79,20 @@ def has_bom(charset: str) -> bool:
     return canonical_charset(charset) in BOMS
 
 
+def repertoire(charset: str) -> str:
+    """Every character beyond ASCII that a charset of one or two bytes a character holds."""
+    name = canonical_charset(charset)
+    if name in UNICODE:
+        raise ValueError(f"{name} holds every character")
+    codes = [bytes([b]) for b in range(0x80, 0x100)]
+    if name == "Shift_JIS":
+        codes += [bytes([a, b]) for a in range(0x81, 0xFD) for b in range(0x40, 0xFD)]
+    found = {c for c in (code.decode(name, "ignore") for code in codes) if len(c) == 1 and not c.isascii()}
+    if name == "Shift_JIS":
+        found = (found | set(SHIFT_JIS_HELD)) - set(SHIFT_JIS_LACKS)
+    return "".join(sorted(found))
+
+
 @contextlib.contextmanager
 def java_charsets(spark: SparkSession, replace_errors: bool = True) -> Iterator[None]:
     """Let expressions analysed inside the block use every Java charset.
