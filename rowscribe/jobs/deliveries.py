@@ -11,7 +11,8 @@ from rowscribe.dialect import Dialect
 from rowscribe.jobs.common import lines, output_dir, table
 from rowscribe.plans.associations import nest_one
 from rowscribe.plans.document import export, export_groups
-from rowscribe.plans.ordering import cut_lineage
+from rowscribe.plans.ordering import cut_lineage, with_total_before
+from rowscribe.plans.repertoires import charset_losses
 from rowscribe.sinks.text import document_size
 from rowscribe.sources.legacy import decode_declared
 
@@ -19,6 +20,9 @@ DUMPED = ("authors", "articles", "contacts", "customer", "orders", "lineitem")
 #: Charsets that messages are delivered in.
 RECEIVED = ("UTF-8", "UTF-16LE", "Windows-1250", "Windows-1251", "ISO-8859-15")
 
+#: Charsets that readers of an export may ask for.
+JUDGED = ("ISO-8859-1", "ISO-8859-15", "Windows-1250", "Windows-1251", "Windows-1252", "Shift_JIS")
+
 
 def archive_articles_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """One document per month of articles, each with a mark, hint, header and footer of totals."""
@@ -139,3 +143,80 @@ def deliver_feed_messages(spark: SparkSession, folder: str) -> DataFrame:
     if not delivered:
         return spark.createDataFrame([], "charset string, section int, message_id bigint, line_hex string")
     return reduce(DataFrame.unionByName, delivered)
+
+
+def export_articles_in_volumes(spark: SparkSession, folder: str, size: int = 1_000_000) -> DataFrame:
+    """All articles by id in numbered volumes of about ``size`` bytes, each with a header of its own.
+
+    A record belongs to the volume in which it begins, so none is cut.  Only
+    ids and lengths are summed up over the whole table.
+    """
+    articles = table(spark, folder, "articles").select("id", "title", "body")
+    printed = export(articles, position="id").lines
+    lengths = printed.select(F.col("position").alias("id"), F.octet_length("line").alias("bytes"))
+    volume = F.floor(F.col("before") / size) + 1
+    volumes = with_total_before(lengths, ["id"], "bytes", "before").select("id", volume.alias("volume"))
+    columns = articles.columns
+    doc = export_groups(articles.join(volumes, "id"), "volume", extract=columns, position="id", header=columns)
+    doc.write_partitioned(output_dir(spark, "export_articles_in_volumes"), by="volume")
+    return doc.lines.select("volume", "section", "position", "line")
+
+
+def export_personal_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """What is held on each author as a document of their own: profile, articles, account records."""
+    authors = table(spark, folder, "authors")
+    articles, records = table(spark, folder, "articles"), table(spark, folder, "user_records")
+    known = authors.select(F.col("id").alias("author_id"))
+    held = {
+        "authors": authors.withColumn("author_id", F.col("id")),
+        "articles": articles.join(known, "author_id", "left_semi"),
+        "user_records": records.withColumn("author_id", F.col("account.id")).join(known, "author_id", "left_semi"),
+    }
+    doc = export(
+        held,
+        extract={
+            "authors": authors.columns,
+            "articles": articles.columns,
+            "user_records": ["rec_id", "account.username", "account.created", "item.name", "item.type", "extra"],
+        },
+        position={"authors": "id", "articles": "id", "user_records": "rec_id"},
+        keep=["author_id"],
+    )
+    doc.write_partitioned(output_dir(spark, "export_personal_archives"), by="author_id")
+    return doc.lines.select("author_id", "dataset", F.col("position").alias("record_id"), "line")
+
+
+def export_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Line items and sales by region, nation and year, with subtotals, and the grand total at the end.
+
+    Line items are summed up by order, orders by customer and year, before
+    they are joined to the next table.  Nations and regions count once however
+    often their tables list them.
+    """
+    price = F.coalesce(F.col("l_extendedprice").cast("decimal(18,2)"), F.lit(0))
+    items = table(spark, folder, "lineitem").groupBy("l_orderkey").agg(F.count("*").alias("items"), F.sum(price).alias("sales"))
+    orders = table(spark, folder, "orders").select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("year"))
+    sums = [F.sum("items").alias("items"), F.sum("sales").alias("sales")]
+    items = items.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left").groupBy("o_custkey", "year").agg(*sums)
+    nations = table(spark, folder, "nation").dropDuplicates(["n_nationkey"])
+    regions = table(spark, folder, "region").dropDuplicates(["r_regionkey"])
+    items = items.join(table(spark, folder, "customer"), F.col("o_custkey") == F.col("c_custkey"), "left")
+    items = items.join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "left")
+    items = items.join(regions, F.col("n_regionkey") == F.col("r_regionkey"), "left")
+    report = items.rollup("r_name", "n_name", "year").agg(*sums, *(F.grouping(c).alias(f"all_{c}") for c in ("r_name", "n_name", "year")))
+    every_region, every_nation, every_year = (F.col(f"all_{c}") == 1 for c in ("r_name", "n_name", "year"))
+    cells = report.select(
+        "*",
+        F.when(every_region, "Totals").otherwise(F.col("r_name")).alias("region"),
+        F.when(every_nation & ~every_region, "Totals").otherwise(F.col("n_name")).alias("nation"),
+        F.when(every_year & ~every_nation, "Totals").otherwise(F.col("year").cast("string")).alias("period"),
+    )
+    order = [c for name in ("r_name", "n_name", "year") for c in (f"all_{name}", F.asc_nulls_first(name))]
+    doc = export(cells, extract=["region", "nation", "period", "items", "sales"], order_by=order)
+    doc.write(output_dir(spark, "export_sales_report"))
+    return doc.lines.select("position", "line")
+
+
+def find_usable_charsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text column and charset, how many cells would lose characters in an export, and which."""
+    return charset_losses({name: table(spark, folder, name) for name in ("authors", "articles", "contacts")}, JUDGED)

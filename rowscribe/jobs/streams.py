@@ -10,6 +10,7 @@ from rowscribe.jobs.common import output_dir
 from rowscribe.plans.document import KEY
 from rowscribe.sources.tables import SCHEMAS
 from rowscribe.streaming.export import encode_records, read_record_index, start_export, stream_source
+from rowscribe.streaming.groups import read_group_records, start_group_export
 
 # Dialect of the continuous Shift_JIS export: CRLF record ends, ? for
 # characters Shift_JIS lacks.
@@ -75,3 +76,25 @@ def stream_export_shift_jis(spark: SparkSession, folder: str) -> DataFrame:
     q.awaitTermination()
     records = read_record_index(spark, f"{base}/records", SHIFT_JIS_STREAM)
     return encode_records(records, SHIFT_JIS_STREAM).select(*KEY, F.hex("data").alias("line_hex"))
+
+
+def run_event_stream(spark: SparkSession, source: DataFrame, base: str) -> DataFrame:
+    """Export a stream of events into a document per day under ``base``;
+    waits for the available input and returns all records written so far."""
+    columns = source.columns
+    start_group_export(
+        source.withColumn("day", F.date_format("ts", "yyyy-MM-dd")),
+        "day",
+        base,
+        f"{base}/checkpoint",
+        extract=columns,
+        header=columns,
+        footer=[F.lit("Totals"), F.col("n")],
+    ).awaitTermination()
+    return read_group_records(spark, base, "day")
+
+
+def stream_event_log_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Events written as they arrive, a document per day with a header and a total that late events correct."""
+    source = stream_source(spark, folder, SCHEMAS["events"], name_glob="events.parquet")
+    return run_event_stream(spark, source, output_dir(spark, "stream_event_log_by_day"))

@@ -57,6 +57,8 @@ class Record:
 
 def spec_entry(entry: Any) -> tuple[str, str | None] | None:
     """(path, format) of a path entry, or None for computed entries."""
+    if isinstance(entry, Column):  # which seems to have every attribute
+        return None
     if isinstance(entry, str):
         return entry, None
     if isinstance(entry, Mapping):

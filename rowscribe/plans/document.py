@@ -266,7 +266,7 @@ def export(
     data: DataFrame | Mapping[str, Any],
     *,
     select: str | Sequence[str] | bool | None = None,
-    extract: Sequence[Any] | None = None,
+    extract: Sequence[Any] | Mapping[str, Sequence[Any]] | None = None,
     header: Sequence[Any] | DataFrame | None = None,
     footer: Sequence[Any] | DataFrame | None = None,
     dialect: Dialect = DEFAULT,
@@ -283,8 +283,9 @@ def export(
               to DataFrames
     select    a name, a list of names (in document order, repeats allowed) or
               True for every dataset in catalog order
-    extract   the column spec shared by all datasets; None exports every
-              value of each row in column order
+    extract   the column spec shared by all datasets; a mapping gives each
+              dataset's own by its name; None, also for datasets that a mapping
+              leaves out, exports every value of each row in column order
     header, footer  one literal row each (a list of cells), or a one-row
               DataFrame such as an aggregate of the data
     position  the key that orders each dataset's records: a column name, a
@@ -313,6 +314,7 @@ def export(
     keep_types: dict[str, T.DataType] = {}
     bodies = []
     for index, (name, df) in enumerate(datasets, start=1):
+        spec = extract.get(name) if isinstance(extract, Mapping) else extract
         if order_by is not None:
             df = with_rank(df, list(orders[name]), name="_rank")
             pos = F.col("_rank")
@@ -331,17 +333,17 @@ def export(
         source_schema = df.schema
         keyed = df.select("*", *[v.alias(f"__k{i}") for i, v in enumerate(key.values())])
         key_ref = {k: F.col(f"__k{i}") for i, k in enumerate(key)}
-        single_array = extract is None and len(df.columns) == 1 and isinstance(df.schema[0].dataType, T.ArrayType)
+        single_array = spec is None and len(df.columns) == 1 and isinstance(df.schema[0].dataType, T.ArrayType)
         if cells is not None or single_array:
             with source_charset(spark, dialect):
                 body = render_array(keyed, cells or df.columns[0], dialect, key_ref)
-        elif extract is None:
+        elif spec is None:
             skip = ["_rank"] if order_by is not None else []
             with source_charset(spark, dialect):
                 body = render(keyed, passthrough_cells(df, skip), dialect, key_ref)
         else:
             safe, top = prepare(keyed)
-            compiled = compile_extract(safe, extract, strict, top, source_schema)
+            compiled = compile_extract(safe, spec, strict, top, source_schema)
             with source_charset(spark, dialect):
                 body = render(safe, compiled, dialect, key_ref)
         bodies.append(body)
@@ -365,7 +367,8 @@ def export_groups(
     by: str,
     *,
     extract: Sequence[Any],
-    order_by: Sequence[Column | str],
+    order_by: Sequence[Column | str] = (),
+    position: str | None = None,
     header: Sequence[Any] | None = None,
     footer: Sequence[Column] | None = None,
     dialect: Dialect = DEFAULT,
@@ -375,18 +378,24 @@ def export_groups(
 
     Each has its own byte-order mark, hint and header, its records numbered
     1.. in the order of ``order_by``, and a footer of aggregates over its rows.
-    The lines carry ``by``; ``write_partitioned`` writes a folder for each value.
+    The column ``position``, if given, takes the place of these numbers, and
+    rows need no ranking then.  The lines carry ``by``; ``write_partitioned``
+    writes a folder for each value.
 
     All rows are ranked in one range-partitioned sort, so a value that most of
     them share is spread over many tasks.
     """
     d = dialect.validate()
-    ranked = with_rank(df, [by, *order_by], name="_place")
+    if position and d.writes_bom and header is None and d.hint is None:
+        raise ValueError("records with positions of their own need a header or hint to carry a byte-order mark")
+    ranked = df.withColumn("_place", F.lit(1)) if position else with_rank(df, [by, *order_by], name="_place")
     totals = [c.alias(f"_f{i}") for i, c in enumerate(footer or ())]
     groups = ranked.groupBy(F.col(by).alias("_group")).agg(F.min("_place").alias("_first"), *totals)
-    rows = ranked.join(groups.select("_group", "_first"), F.col(by).eqNullSafe(F.col("_group")))
     plain = d.with_options(bom=False, set_separator=False)
-    place = F.col("_place") - F.col("_first") + 1
+    rows, place = df, position
+    if not position:
+        rows = ranked.join(groups.select("_group", "_first"), F.col(by).eqNullSafe(F.col("_group")))
+        place = F.col("_place") - F.col("_first") + 1
     body = export(rows, extract=extract, position=place, keep=[by], dialect=plain, strict=strict).body
 
     def edge(section: int, cells: list[Column]) -> DataFrame:

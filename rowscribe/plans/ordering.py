@@ -91,3 +91,20 @@ def with_rank(df: DataFrame, order: list[Column | str], name: str = "position",
     ranked = stable.join(F.broadcast(offsets), part == offsets["_part"], "inner")
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     return ranked.withColumn(name, (F.col("_offset") + local + 1).cast("long")).drop("_mid", "_part", "_offset")
+
+
+def with_total_before(df: DataFrame, order: list[str], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over all rows that come before in ``order``, 0 for the first.
+
+    The columns of ``order`` must tell all rows apart.  Rows are sorted by
+    ranges, each range is summed up by itself, and what the ranges before it
+    hold is added: one number for each range.
+    """
+    ranges = df.repartitionByRange(range_partitions(df.sparkSession), *order)
+    stable = cut_lineage(ranges.withColumn("_range", F.spark_partition_id()))
+    sums = stable.groupBy("_range").agg(F.sum(amount).alias("_sum"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_before") + F.coalesce(F.sum(amount).over(within), F.lit(0))
+    return stable.join(F.broadcast(sums), "_range").withColumn(name, total).drop("_range", "_before")

@@ -98,3 +98,9 @@ def test_export_by_spec_runs_each_valid_spec(spark, data_dir):
     assert {r.spec_id for r in out.select("spec_id").distinct().collect()} <= valid
     sizes = {r.spec_id: r.n for r in out.groupBy("spec_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert sizes[1] == read_table(spark, folder, "articles").count() + 1
+
+
+def test_columns_as_cells(spark):
+    df = spark.createDataFrame([(1, 2.5)], "id long, n double")
+    doc = export(df, extract=["id", F.col("n") * 2, F.lit("a b")])
+    assert [r.line for r in doc.lines.collect()] == ['1,5,"a b"\n']

@@ -79,3 +79,51 @@ def test_stream_shift_jis_bytes_on_disk(spark, out_dir):
     second = read_document(spark, f"{out}/{batches[1]}")
     assert sorted(first.split(b"\r\n")) == sorted([b"", b"1,\x82\xa0\x82\xa2", b'2,"\x93\xfa ?"'])
     assert second == b'3,"two\r\nlines"\r\n'
+
+
+def test_late_events_reach_their_day_and_its_total(spark, out_dir):
+    """Made-up events in three deliveries: one day gets more a delivery later, one event has no time, one comes twice."""
+    import datetime as dt
+
+    from rowscribe.jobs.streams import run_event_stream
+
+    schema = "event_id long, ts timestamp_ntz, note string"
+    day = lambda d: dt.datetime(2024, 1, d, 5, 6, 7, 890000)
+    deliveries = [[(1, day(1), "a"), (2, day(2), "b")], [(3, day(2), "two\r\nlines"), (4, None, None)], [(5, day(1), "late"), (5, day(1), "late")]]
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{out_dir}/inbox/{i}")
+        run_event_stream(spark, stream_source(spark, f"{out_dir}/inbox/*", schema), f"{out_dir}/log")
+    found = run_event_stream(spark, stream_source(spark, f"{out_dir}/inbox/*", schema), f"{out_dir}/log").collect()
+    line = '{0},"2024-01-0{1} 05:06:07",{2}\n'
+    wanted = {
+        "2024-01-01": [line.format(1, 1, "a"), *[line.format(5, 1, "late")] * 2, "Totals,3\n"],
+        "2024-01-02": [line.format(2, 2, "b"), line.format(3, 2, '"two\nlines"'), "Totals,2\n"],
+        None: ["4,,\n", "Totals,1\n"],
+    }
+    header = "event_id,ts,note\n"
+    assert sorted((str(r.day), r.section, r.line) for r in found) == sorted(
+        (str(d), s, text) for d, own in wanted.items() for s, text in [(1, header), *((2, t) for t in own[:-1]), (3, own[-1])]
+    )
+    for name, own in wanted.items():
+        folder = f"{out_dir}/log/documents/day={name or '__HIVE_DEFAULT_PARTITION__'}"
+        text = b"".join(read_document(spark, f"{folder}/{part}") for part in sorted(os.listdir(folder)) if part.startswith("part")).decode()
+        assert text == header + "".join(own)
+
+
+def test_a_repeated_batch_replaces_what_it_wrote(spark, out_dir):
+    """A batch whose end was not noted in the checkpoint is run again."""
+    import glob
+    import shutil
+
+    from rowscribe.jobs.streams import run_event_stream
+
+    schema = "event_id long, ts timestamp_ntz"
+    for i in range(2):
+        spark.sql(f"select {i}L event_id, timestamp_ntz'2024-01-01 00:00:00' ts").coalesce(1).write.parquet(f"{out_dir}/inbox/{i}")
+        first = run_event_stream(spark, stream_source(spark, f"{out_dir}/inbox/*", schema), f"{out_dir}/log").collect()
+    for name in glob.glob(f"{out_dir}/log/checkpoint/commits/*1*"):
+        shutil.move(name, f"{out_dir}/{os.path.basename(name)}.gone")
+    for name in glob.glob(f"{out_dir}/log/checkpoint/commits/.*1*"):
+        shutil.move(name, f"{out_dir}/{os.path.basename(name)}.gone")
+    again = run_event_stream(spark, stream_source(spark, f"{out_dir}/inbox/*", schema), f"{out_dir}/log").collect()
+    assert sorted(first) == sorted(again) and sum(r.section == 2 for r in again) == 2
