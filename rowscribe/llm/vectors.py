@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,11 @@ from rowscribe.llm.components import components, saved
 #: Blocks that a rotated vector is split into, at most.
 BLOCKS = 8
 #: Vectors that one task compares with as many others.
-TILE = 16_384
+TILE = 65_536
+#: Rows and columns of the products that are formed at once, few enough for a core's cache.
+ROWS, COLUMNS = 256, 2048
+#: Links that are held before they are counted.
+PAIRS = 1 << 20
 
 
 def _unit(rows: pa.Array) -> np.ndarray:
@@ -69,13 +74,19 @@ def _links(
     turn = _rotation(a.shape[1])
     ra, rb = a @ turn, b @ turn
     own = slice(block * size, (block + 1) * size)
-    xa, xb = ra[:, own].astype(np.float32), rb[:, own].astype(np.float32)
-    half = (xb**2).sum(1) / 2
-    for i in range(0, len(a), 256):
-        x = xa[i : i + 256]
-        close = x @ xb.T - half >= ((x**2).sum(1, keepdims=True) - budget) / 2 - 1e-6
-        row, column = np.nonzero(close)
-        row += i
+    xa, xb = ra[:, own], rb[:, own]
+    # With two more parts each, a product is half of what the distance leaves of the budget.
+    one = lambda x: np.ones((len(x), 1))
+    half = lambda x: (x**2).sum(1, keepdims=True) / 2
+    left = np.hstack([xa, one(xa), budget / 2 + 1e-6 - half(xa)]).astype(np.float32)
+    right = np.hstack([xb, -half(xb), one(xb)]).astype(np.float32).T.copy()
+    found, held = [], 0
+    for i, j in product(range(0, len(a), ROWS), range(0, len(b), COLUMNS)):
+        if same and j + COLUMNS <= i:
+            continue
+        close = np.flatnonzero(left[i : i + ROWS] @ right[:, j : j + COLUMNS] >= 0)
+        row, column = np.divmod(close, min(COLUMNS, len(b) - j))
+        row, column = row + i, column + j
         if same:
             row, column = row[row < column], column[row < column]
         good = np.einsum("ij,ij->i", a[row], b[column]) >= least
@@ -84,7 +95,13 @@ def _links(
         before = np.zeros(len(row), bool)
         for k in range(block):
             before |= apart[:, k * size : (k + 1) * size].sum(1) <= budget
-        yield row[~before], column[~before]
+        found.append((row[~before], column[~before]))
+        held += len(row)
+        if held >= PAIRS:
+            yield tuple(map(np.concatenate, zip(*found, strict=True)))
+            found, held = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", least: float = 0.9) -> DataFrame:
