@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, StructType
 SLICE = 14 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str | int, size: int = SLICE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` holds about ``size`` bytes at most."""
     for batch in batches:
         rows = max(1, len(batch) * size // max(batch.column(column).nbytes, 1))
@@ -34,13 +34,14 @@ def add_columns(
     schema = StructType([df.schema[c] for c in kept])
     for name, kind in columns.items():
         schema = schema.add(name, DataType.fromDDL(kind))
-    # the source goes first under a name of its own, so it may be replaced too
-    rows = df.select(df[source].alias("__source"), *(df[c] for c in kept))
+    # a source that is replaced comes last; one that stays is sent once
+    at = kept.index(source) if source in kept else len(kept)
+    rows = df.select(*(df[c] for c in kept), *([df[source].alias("__source")] if at == len(kept) else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "__source"):
-            own = [batch.column(i + 1) for i in range(len(kept))]
-            yield pa.RecordBatch.from_arrays([*own, *make(batch.column(0))], [*kept, *columns])
+        for batch in slices(batches, at):
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *make(batch.column(at))], [*kept, *columns])
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
