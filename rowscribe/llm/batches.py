@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,6 +15,30 @@ from pyspark.sql.types import DataType, StructType
 SLICE = 14 << 20
 
 
+_held: list = [None, None]
+
+
+def held(key: object, make: Callable[[], object]) -> object:
+    """What ``make`` returns, kept by this process until something else is held.
+
+    Spark uses a Python process for one job after the other, so large objects of
+    jobs that are over would stay in memory.
+    """
+    if _held[0] != key:
+        _held[:] = [None, None]
+        gc.collect()
+        _held[:] = [key, make()]
+    return _held[1]
+
+
+def give_back() -> None:
+    """Returns memory that was freed to the system, where the C library would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str | int, size: int = SLICE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` holds about ``size`` bytes at most."""
     for batch in batches:
@@ -41,7 +67,7 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, at):
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *make(batch.column(at))], [*kept, *columns])
-        pa.default_memory_pool().release_unused()
+        give_back()
 
     return rows.mapInArrow(run, schema)
 

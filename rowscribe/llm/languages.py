@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowscribe.llm.batches import add_columns
+from rowscribe.llm.batches import add_columns, held
 
 #: Bytes of a window, bytes that each filter sees, filters of each width.
 WINDOW, WIDTHS, FILTERS = 128, (2, 3, 4), 8
@@ -152,12 +153,10 @@ def identify(docs: DataFrame, net: Network, text: str = "text") -> DataFrame:
     Every window of the whole text counts alike.  A text without any letter,
     or null, is ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(net)
+    shared, name = docs.sparkSession.sparkContext.broadcast(net), uuid.uuid4().hex
 
     def predict(column: pa.Array) -> list[pa.Array]:
-        net = shared.value
-        if not hasattr(net, "_pairs"):
-            net.prepare()
+        net = held(name, lambda: shared.value.prepare())
         texts = column.fill_null("").to_pylist()
         windows, counts = windows_of([t.encode() for t in texts])
         chances = np.concatenate([net.chances(net.maxima(windows[i : i + 512])) for i in range(0, len(windows), 512)])

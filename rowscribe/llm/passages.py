@@ -9,6 +9,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from rowscribe.llm.batches import give_back
 from pyspark.sql.types import StructType
 
 #: Words of the shortest passage, and of the pieces that choose its reference block.
@@ -201,6 +203,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                     held, size = [], 0
         if held:
             yield _send([*_compare_block(held, parts)])
+        give_back()
 
     sent = words.where("text is not null").mapInArrow(scan, _PART)
     hits = sent.groupBy("part").applyInArrow(lambda table: _compare_reference(table, parts), _PART)

@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowscribe.llm.batches import add_columns
-from rowscribe.llm.wordcodes import word_coder
+from rowscribe.llm.batches import add_columns, held
+from rowscribe.llm.wordcodes import WordCoder
 from rowscribe.plans.ordering import range_partitions, shared_scratch
 from rowscribe.sinks.text import _delete_own as delete_own
 
@@ -136,7 +136,7 @@ def encode(
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def coded(texts: pa.Array) -> list[pa.Array]:
-        ids, ends = word_coder(definition.value).encode(texts)
+        ids, ends = held(definition.value, lambda: WordCoder(definition.value)).encode(texts)
         if end is not None:
             ids, ends = np.insert(ids, ends[1:], end), ends + np.arange(len(ends))
         if ids.max(initial=0) >> 8 * width:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from rowscribe.llm.batches import add_columns
+from rowscribe.llm.batches import add_columns, held
 
 #: Texts are cut by this pattern before merging; no token crosses a cut.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -261,11 +261,6 @@ def _split() -> regex.Pattern:
     return regex.compile(SPLIT)
 
 
-@lru_cache(2)
-def _transducer(tokens: tuple[bytes, ...]) -> Transducer:
-    return Transducer(list(tokens))
-
-
 def encode(docs: DataFrame, ranks: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Adds each text's token ids as an array; a null text has none.
 
@@ -315,6 +310,6 @@ def _mapped(docs: DataFrame, ranks: str, source: str, columns: dict[str, str], e
     def run(column: pa.Array) -> list[pa.Array]:
         if pa.types.is_string(column.type):
             column = column.fill_null("")
-        return each(_transducer(tokens.value), column)
+        return each(held(tokens.value, lambda: Transducer(list(tokens.value))), column)
 
     return add_columns(docs, source, columns, run)

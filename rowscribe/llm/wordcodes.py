@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -118,9 +117,3 @@ class WordCoder:
         shift = (self.ends[unit] - after[:-1]).astype(np.int32)
         places = np.arange(after[-1], dtype=np.int32) + np.repeat(shift, sizes)
         return self.ids[places], after[np.searchsorted(starts, rows)]
-
-
-@lru_cache(1)
-def word_coder(definition: str) -> WordCoder:
-    """The coder of this process for a tokenizer file."""
-    return WordCoder(definition)
