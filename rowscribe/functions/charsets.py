@@ -1,7 +1,7 @@
 """Charset names, byte-order marks, encoding and decoding as Column expressions.
 
 Spark's ``encode``/``decode`` accept a short allow-list of charsets by default.
-The other supported ones (UTF-32LE/BE, the Windows ones, Shift_JIS) and the
+The other supported ones (such as UTF-32LE, Windows-1252 or GBK) and the
 replace-on-error behaviour need two legacy SQL flags.  Those flags are read
 when an expression is analysed, so :func:`java_charsets` turns them on only
 while a DataFrame is being built and restores the caller's values after;
@@ -18,21 +18,18 @@ from pyspark.sql import functions as F
 
 from rowscribe.errors import CharsetError
 
-# Supported charsets, keyed by lower-case name (names match in any case).
-CHARSETS = {
-    "utf-8": "UTF-8",
-    "utf-16le": "UTF-16LE",
-    "utf-16be": "UTF-16BE",
-    "utf-32le": "UTF-32LE",
-    "utf-32be": "UTF-32BE",
-    "iso-8859-1": "ISO-8859-1",
-    "windows-1252": "Windows-1252",
-    "shift_jis": "Shift_JIS",
-    "us-ascii": "US-ASCII",
-    "iso-8859-15": "ISO-8859-15",
-    "windows-1250": "Windows-1250",
-    "windows-1251": "Windows-1251",
-}
+# Charsets that documents can be written in and read from.
+UNICODE_CHARSETS = ("UTF-8", "UTF-16LE", "UTF-16BE", "UTF-32LE", "UTF-32BE", "GB18030")
+ONE_BYTE_CHARSETS = (
+    "US-ASCII", "ISO-8859-1", "ISO-8859-2", "ISO-8859-3", "ISO-8859-4", "ISO-8859-5", "ISO-8859-6", "ISO-8859-7",
+    "ISO-8859-8", "ISO-8859-9", "ISO-8859-13", "ISO-8859-15", "Windows-1250", "Windows-1251", "Windows-1252",
+    "Windows-1253", "Windows-1254", "Windows-1255", "Windows-1256", "Windows-1257", "Windows-1258", "KOI8-R", "KOI8-U",
+    "IBM437", "IBM850",
+)
+EAST_ASIAN_CHARSETS = ("Shift_JIS", "EUC-JP", "GB2312", "GBK", "Big5", "EUC-KR")
+
+# The same, keyed by lower-case name (names match in any case).
+CHARSETS = {name.lower(): name for name in UNICODE_CHARSETS + ONE_BYTE_CHARSETS + EAST_ASIAN_CHARSETS}
 
 # Byte-order marks of the charsets that have one.  Each is U+FEFF encoded in
 # that charset, which is how the mark is added: the character is prefixed to
@@ -47,7 +44,7 @@ BOMS = {
 BOM_CHAR = "\ufeff"
 
 # Charsets that hold every Unicode code point.
-UNICODE = {"UTF-8", "UTF-16LE", "UTF-16BE", "UTF-32LE", "UTF-32BE"}
+UNICODE = set(UNICODE_CHARSETS)
 
 # Highest code point of the charsets that map code points one to one to bytes.
 SINGLE_BYTE_MAX = {"ISO-8859-1": 0xFF, "US-ASCII": 0x7F}
@@ -80,10 +77,21 @@ def has_bom(charset: str) -> bool:
 
 
 def repertoire(charset: str) -> str:
-    """Every character beyond ASCII that a charset of one or two bytes a character holds."""
+    """Every character beyond ASCII that a charset holds, of those that don't hold all of Unicode.
+
+    For the larger East Asian charsets Spark's encoder is asked about every
+    code point, so the answer is what an export can write.
+    """
     name = canonical_charset(charset)
     if name in UNICODE:
         raise ValueError(f"{name} holds every character")
+    if name in EAST_ASIAN_CHARSETS and name != "Shift_JIS":
+        spark = SparkSession.active()
+        codes = spark.range(0x80, 0x110000).where("id not between 55296 and 57343 and id != 65279")  # no surrogates, no mark
+        with java_charsets(spark):
+            char = F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32BE")
+            held = codes.select("id", char.alias("c")).where(~unmappable(F.col("c"), name))
+            return "".join(r.c for r in held.orderBy("id").collect())
     codes = [bytes([b]) for b in range(0x80, 0x100)]
     if name == "Shift_JIS":
         codes += [bytes([a, b]) for a in range(0x81, 0xFD) for b in range(0x40, 0xFD)]

@@ -13,6 +13,10 @@ from rowscribe.plans.document import export
 from rowscribe.sources.legacy import decode_declared
 
 
+#: Charsets that the systems behind the legacy texts write.
+LEGACY_CHARSETS = ("Shift_JIS", "ISO-8859-1", "Windows-1252", "UTF-16LE", "UTF-8")
+
+
 def _article_hex(spark, folder, extract, dialect) -> DataFrame:
     return hex_lines(export(table(spark, folder, "articles"), extract=extract, position="id", dialect=dialect))
 
@@ -79,7 +83,7 @@ def reject_unknown_charset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _legacy(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_declared(table(spark, folder, "legacy_texts"))
+    return decode_declared(table(spark, folder, "legacy_texts"), charsets=LEGACY_CHARSETS)
 
 
 def decode_input(spark: SparkSession, folder: str) -> DataFrame:

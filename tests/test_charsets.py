@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowscribe import Dialect, export
+from rowscribe.functions.charsets import repertoire
 from rowscribe.jobs import charsets
+from rowscribe.sinks.text import read_document
 from rowscribe.sources.legacy import decode_declared
 from rowscribe.sources.tables import read_table
 
@@ -170,3 +172,41 @@ def test_windows_1252_holds_what_latin1_lacks(spark):
     got = by_position(doc.hex_lines(), "line_hex")
     assert bytes.fromhex(got[1]) == b'1,"5\x80 \x93quoted\x94 \x96 x"\n'
     assert bytes.fromhex(got[2]) == b'2,"?? ?"\n'
+
+
+@pytest.mark.parametrize(
+    "charset,text",
+    [
+        ("gbk", "中文,价格"), ("GB18030", "中文😀é"), ("gb2312", "中文"), ("Big5", "繁體中文"), ("EUC-KR", "한국어"), ("euc-jp", "日本語"),
+        ("ISO-8859-2", "Łódź"), ("ISO-8859-7", "Ελλάδα"), ("Windows-1253", "Ελλάδα"), ("KOI8-R", "Привет"), ("IBM850", "é½"),
+    ],
+)
+def test_regional_charsets_both_ways(spark, out_dir, charset, text):
+    rows = spark.createDataFrame([(1, text), (2, "plain")], "id int, v string")
+    doc = export(rows, extract=["id", "v"], position="id", dialect=Dialect(csv_encoding=charset, eol="\r\n"))
+    doc.write(out_dir + "/doc")
+    cell = f'"{text}"' if "," in text else text
+    assert read_document(spark, out_dir + "/doc") == f"1,{cell}\r\n2,plain\r\n".encode(charset)
+    raw = spark.createDataFrame([(bytearray(text.encode(charset)),)], "raw binary")
+    assert export(raw, extract=["raw"], dialect=Dialect(data_encoding=charset)).lines.first().line == cell + "\n"
+
+
+@pytest.mark.parametrize("charset", ["GBK", "Big5", "EUC-KR", "ISO-8859-2"])
+def test_regional_charsets_lack_characters(spark, charset):
+    rows = spark.createDataFrame([(1, "a😀b"), (2, "ab")], "id int, v string")
+    plan = lambda policy: export(rows, extract=["v"], position="id", dialect=Dialect(csv_encoding=charset, on_unmappable=policy))
+    assert by_position(plan("replace").hex_lines(), "line_hex") == {1: b"a?b\n".hex().upper(), 2: b"ab\n".hex().upper()}
+    assert set(by_position(plan("drop").lines, "line")) == {2}
+    assert [r.position for r in plan("error").unmappable_records().collect()] == [1]
+
+
+def test_repertoires_of_east_asian_charsets(spark):
+    assert set("中€") <= set(repertoire("GBK")) and "😀" not in repertoire("GBK")
+    assert set("한글") <= set(repertoire("EUC-KR")) and "é" not in repertoire("EUC-KR")
+    assert repertoire("GB2312") == "".join(c for c in map(chr, range(0x80, 0x10000)) if c.encode("gb2312", "ignore"))
+
+
+def test_rows_may_declare_only_the_named_charsets(spark):
+    rows = spark.createDataFrame([("GBK", bytearray("中".encode("gbk"))), ("utf-8", bytearray(b"a")), ("us-ascii", None)], "charset string, raw binary")
+    found = {r.charset: (r.text, r.valid) for r in decode_declared(rows, charsets=["gbk", "UTF-8"]).collect()}
+    assert found == {"GBK": ("中", True), "utf-8": ("a", True), "us-ascii": (None, False)}
