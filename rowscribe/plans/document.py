@@ -130,9 +130,10 @@ class Document:
             elif self.has_header:
                 target = F.col("section") == SECTION_HEADER
             elif self.ordered:
+                # of records that share the first position, the one whose text sorts first
                 key = F.struct(*[F.col(k) for k in KEY])
-                first = body.select(F.min(F.struct(*[F.col(k) for k in KEY]))).scalar()
-                target = key == first
+                leading = key == body.select(F.min(key)).scalar()
+                target = leading & (text == body.where(leading).select(F.min(BODY)).scalar())
             if target is not None:
                 text = F.when(target, F.concat(F.lit(cs.BOM_CHAR), text)).otherwise(text)
         return doc.select(*cols, text.alias(TEXT))
@@ -262,6 +263,16 @@ def select_datasets(data: DataFrame | Mapping[str, Any], select: str | Sequence[
     return out
 
 
+def _check_cells(df: DataFrame, spec: Sequence[Any] | None, dialect: Dialect, strict: bool) -> None:
+    """Raise here what rendering these cells would raise."""
+    with source_charset(df.sparkSession, dialect):
+        if spec is not None:
+            safe, top = prepare(df)
+            compile_extract(safe, spec, strict, top, df.schema)
+        elif not (len(df.columns) == 1 and isinstance(df.schema[0].dataType, T.ArrayType)):
+            passthrough_cells(df)
+
+
 def export(
     data: DataFrame | Mapping[str, Any],
     *,
@@ -312,9 +323,13 @@ def export(
     ordered = order_by is not None or position is not None
     keep = tuple(keep)
     keep_types: dict[str, T.DataType] = {}
+    specs = {name: extract.get(name) if isinstance(extract, Mapping) else extract for name, _ in datasets}
+    if order_by is not None and cells is None:  # ranking runs jobs
+        for name, df in datasets:
+            _check_cells(df, specs[name], dialect, strict)
     bodies = []
     for index, (name, df) in enumerate(datasets, start=1):
-        spec = extract.get(name) if isinstance(extract, Mapping) else extract
+        spec = specs[name]
         if order_by is not None:
             df = with_rank(df, list(orders[name]), name="_rank")
             pos = F.col("_rank")

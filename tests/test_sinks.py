@@ -4,7 +4,9 @@ file, one document per group, replaced on rerun with identical bytes."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from rowscribe import Dialect, export
+from rowscribe.errors import NestedCellError, PathError
 from rowscribe.sinks.text import document_size, part_files, read_document, same_document
 
 
@@ -162,6 +164,23 @@ def test_one_mark_for_records_that_share_the_first_position(spark, out_dir):
     assert data.startswith("\ufeff") and data.count("\ufeff") == 1 and len(data.splitlines()) == 4
 
 
+def test_one_marked_line_for_records_that_share_the_first_position(spark):
+    rows = spark.createDataFrame([(1, "b"), (1, "a"), (1, None), (2, "A")], "k long, v string")
+    lines = [r.line for r in export(rows, extract=["k", "v"], position="k", dialect=Dialect(bom=True)).lines.collect()]
+    assert sorted(lines) == ["1,a\n", "1,b\n", "2,A\n", "\ufeff1,\n"]
+
+
+def test_bad_columns_are_refused_before_ranking(spark, articles, monkeypatch):
+    def rank(*args, **kwargs):
+        raise AssertionError("ranked first")
+
+    monkeypatch.setattr("rowscribe.plans.document.with_rank", rank)
+    with pytest.raises(PathError):
+        export({"a": articles, "b": articles}, extract={"a": ["id"], "b": ["idd"]}, order_by=["id"], strict=True)
+    with pytest.raises(NestedCellError):
+        export(articles.select("id", F.array("id").alias("ids")), order_by=["id"])
+
+
 def test_same_document_whatever_the_file_boundaries(spark, out_dir):
     lines = [(i, f"line {i % 50}") for i in range(500)]
     one = spark.createDataFrame(lines, "i long, value string").orderBy("i").select("value")
