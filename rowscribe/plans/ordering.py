@@ -3,9 +3,9 @@
 A global rank must not funnel rows through one task, so it is built from a
 range-partitioned sort: each row gets an increasing id whose upper bits
 are its partition and lower bits its index inside the partition.  The ids
-are made durable by cutting the lineage (checkpoint, or a written table in
-shared storage) so that counting rows per partition and numbering them
-read the same materialised partitions.  Per-partition counts are one row
+are made durable by cutting the lineage (a checkpoint in shared storage)
+so that counting rows per partition and numbering them read the same
+materialised partitions, which also stay in order.  Per-partition counts are one row
 per partition, so their running sum and the broadcast that joins it back
 are bounded by the partition count, not by the data.
 """
@@ -45,18 +45,17 @@ def shared_scratch(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` on reliable storage and return a frame reading it."""
+    """Materialise ``df`` on reliable storage and return a frame reading it.
+
+    Its partitions keep their order.  A session without a checkpoint folder
+    gets one, in the folder ``spark.checkpoint.dir`` names or else in the SQL
+    warehouse.
+    """
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-    if sc.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    path = shared_scratch(spark, "lineage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or shared_scratch(spark, "checkpoints"))
+    return df.checkpoint(eager=True)
 
 
 def with_rank(df: DataFrame, order: list[Column | str], name: str = "position", partitions: int | None = None) -> DataFrame:
