@@ -47,12 +47,12 @@ def export_by_spec(spark: SparkSession, folder: str) -> DataFrame:
     checked = validate_specs(specs, {n: df.schema for n, df in datasets.items()})
     valid = specs.join(checked.where("valid").select("spec_id"), "spec_id").orderBy("spec_id").collect()
     out = output_dir(spark, "export_by_spec")
+    # all are planned before any is written, so one that can't run leaves no others behind
+    planned = [(row.spec_id, plan_spec(row.asDict(recursive=False), datasets, POSITIONS, CELLS)) for row in valid]
     result = None
-    for row in valid:
-        spec = row.asDict(recursive=False)
-        doc = plan_spec(spec, datasets, POSITIONS, CELLS)
-        doc.write(f"{out}/spec_id={spec['spec_id']}")
-        part = doc.hex_lines().select(F.lit(spec["spec_id"]).cast("long").alias("spec_id"), "section", "dataset", "position", "line_hex")
+    for spec_id, doc in planned:
+        doc.write(f"{out}/spec_id={spec_id}")
+        part = doc.hex_lines().select(F.lit(spec_id).cast("long").alias("spec_id"), "section", "dataset", "position", "line_hex")
         result = part if result is None else result.unionByName(part)
     if result is None:
         return spark.createDataFrame([], "spec_id bigint, section int, dataset int, position bigint, line_hex string")
