@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rowscribe.dialect import DEFAULT, Dialect
 from rowscribe.jobs.common import output_dir
@@ -17,11 +18,10 @@ from rowscribe.streaming.groups import read_group_records, start_group_export
 SHIFT_JIS_STREAM = Dialect(eol="\r\n", csv_encoding="Shift_JIS", on_unmappable="replace")
 
 
-def run_article_stream(spark: SparkSession, source: DataFrame, base: str) -> DataFrame:
+def start_article_stream(source: DataFrame, base: str) -> StreamingQuery:
     """Export a stream of articles (id, title, created) into ``base``/out,
-    with its checkpoint in ``base``/checkpoint; waits for the available
-    input and returns the records written so far."""
-    q = start_export(
+    with its checkpoint in ``base``/checkpoint."""
+    return start_export(
         source,
         f"{base}/out",
         f"{base}/checkpoint",
@@ -29,7 +29,12 @@ def run_article_stream(spark: SparkSession, source: DataFrame, base: str) -> Dat
         position="id",
         record_index=f"{base}/records",
     )
-    q.awaitTermination()
+
+
+def run_article_stream(spark: SparkSession, source: DataFrame, base: str) -> DataFrame:
+    """As above, but waits for the available input and returns the records
+    written so far."""
+    start_article_stream(source, base).awaitTermination()
     return read_record_index(spark, f"{base}/records")
 
 
