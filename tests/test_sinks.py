@@ -241,3 +241,29 @@ def test_in_place_join_falls_back_where_unsupported(spark, articles, out_dir):
     assert not _supports_concat(spark, out_dir + "/doc")
     assert _join_in_place(spark, part_files(spark, out_dir + "/doc")) in (None, part_files(spark, out_dir + "/doc")[0][0])
     assert read_document(spark, out_dir + "/doc") == before
+
+
+def test_many_documents_start_no_process_each(spark, out_dir):
+    def started() -> int:
+        with open("/proc/stat") as file:
+            return next(int(line.split()[1]) for line in file if line.startswith("processes "))
+
+    doc = export(spark.range(3000), position="id", keep=["id"])
+    before = started()
+    doc.write_partitioned(f"{out_dir}/each", by="id")
+    assert started() - before < 3000
+    assert len(os.listdir(f"{out_dir}/each")) == 3000 + 1  # and the mark of success
+    assert read_document(spark, f"{out_dir}/each/id=2999") == b"2999\n"
+
+
+def test_documents_lie_where_spark_would_put_them(spark, out_dir):
+    values = [None, "", "a b", "a/b", "50%", "x=y:[z]^{}", "\x01\x1f\x7f\n", "'\"#*?\\", "é<>|~", "."]
+    rows = spark.createDataFrame([(v, i, f"é{i}") for i, v in enumerate(values * 2)], "`k=` string, i long, text string")
+    rows.select("k=", "text").write.partitionBy("k=").text(f"{out_dir}/spark")
+    doc = export(rows, extract=["text"], position="i", keep=["k="], dialect=Dialect(csv_encoding="UTF-16LE"))
+    for _ in range(2):  # the second time replaces the first
+        doc.write_partitioned(f"{out_dir}/own", by="k=")
+        own, wanted = ({n for n in os.listdir(f"{out_dir}/{d}") if not n.endswith(".crc")} for d in ("own", "spark"))
+        assert own == wanted
+    assert read_document(spark, f"{out_dir}/own/k%3D=a%2Fb").decode("utf-16-le") == "é3\né13\n"
+    assert os.listdir(out_dir).count("own") == 1 and not [n for n in os.listdir(out_dir) if n.startswith(".own")]
