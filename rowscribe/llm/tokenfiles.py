@@ -64,13 +64,16 @@ class Frequencies:
         self.share = share.astype(np.uint64)
         self.before = (np.cumsum(share) - share).astype(np.uint64)
         self.at = np.repeat(np.arange(len(share), dtype=np.int32), share)
+        #: Where each id stands among ``ids``; a table of the vocabulary's size.
+        self.place = np.zeros(self.ids.max(initial=-1) + 1, np.int32)
+        self.place[self.ids] = np.arange(len(share))
 
     def encode(self, ids: np.ndarray) -> dict[str, np.ndarray]:
         """The code of a run of ids: words, ends, states and sums."""
         blocks = max(1, -(-len(ids) // (LANES * STEPS)))
         steps = -(-len(ids) // (LANES * blocks))
         symbols = np.full(blocks * steps * LANES, self.common, np.int64)
-        symbols[: len(ids)] = np.searchsorted(self.ids, ids)
+        symbols[: len(ids)] = self.place[ids]
         symbols = symbols.reshape(blocks, steps, LANES)
         state = np.full((blocks, LANES), LEAST)
         words, given = np.zeros(symbols.shape, np.uint32), np.zeros(symbols.shape, bool)

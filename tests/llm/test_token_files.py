@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,21 @@ def test_words_give_the_ids_of_whole_texts(file):
     assert coder.encode(sliced)[0].tolist() == [i for own in whole(rows[3:12], file) for i in own]
 
 
+def test_words_in_use_are_encoded_once_though_memory_is_full():
+    with open(path(), encoding="utf-8") as definition:
+        coder = WordCoder(definition.read(), memory=3)
+    rows = pa.array(["salt and wool and some more words", "wool again"])
+    ids, _ = coder.encode(rows)
+    seen, known = [], coder.whole
+    coder.whole = SimpleNamespace(
+        model=SimpleNamespace(tokenize=lambda unit: seen.append(unit) or known.model.tokenize(unit)),
+        encode_batch_fast=known.encode_batch_fast,
+    )
+    assert coder.encode(rows)[0].tolist() == ids.tolist() and seen == []
+    coder.encode(pa.array(["wool is new"]))
+    assert seen == ["Ġis", "Ġnew"]
+
+
 @pytest.mark.parametrize("width", [2, 4])
 def test_files_give_back_every_document_in_order(spark, out_dir, width):
     """Ids are out of order, two rows share one and one has none."""
